@@ -8,6 +8,7 @@ Tables:
   status int, dt date``, partitioned by ``dt``; scores and statuses are kept
   at full width.
 * ``profile``     - ``file_name string, anime_id bigint, score bigint``
+* ``live_ratings`` - the ratings plus ``updated_at``, kept by a stream
 
 Tables are created when absent. A table that is rebuilt from a query reading
 the same table is written as a new version folder first and only then
@@ -28,6 +29,9 @@ TABLES = {
     "suggestions": ("anime_id bigint, rate double", None),
     "daily": ("user_name string, anime_id bigint, score bigint, status int, dt date", "dt"),
     "profile": ("file_name string, anime_id bigint, score bigint", None),
+    # The ratings kept current by a stream: each row remembers the creation
+    # time of the update that set its score (NULL for rows never updated).
+    "live_ratings": ("user_name string, anime_id bigint, score bigint, updated_at timestamp", None),
 }
 
 
