@@ -1,7 +1,7 @@
 """Column expressions shared by the readers and jobs."""
 
-from reelrank.functions.codec import decode_body, encode_body
+from reelrank.functions.codec import decode_body, decode_frame, encode_body, parse_body
 from reelrank.functions.days import day_folder, parse_day, utc_date
 from reelrank.functions.text import int_text
 
-__all__ = ["decode_body", "encode_body", "day_folder", "parse_day", "utc_date", "int_text"]
+__all__ = ["decode_body", "decode_frame", "parse_body", "encode_body", "day_folder", "parse_day", "utc_date", "int_text"]

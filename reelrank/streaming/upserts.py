@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.plans.warehouse import Warehouse
 from reelrank.plans.warehouse_jobs import warehouse_ranking
-from reelrank.functions.codec import decode_body
+from reelrank.functions.codec import decode_frame
 from reelrank.schemas import COMPLETED
 
 KEYS = ["user_name", "anime_id"]
@@ -31,12 +31,8 @@ KEYS = ["user_name", "anime_id"]
 
 def completed_updates(messages: DataFrame) -> DataFrame:
     """One update per key: ``user_name, anime_id, score, updated_at``."""
-    event = decode_body(F.col("value"))
-    rows = messages.select(
-        event["user_name"].alias("user_name"), event["anime_id"].alias("anime_id"),
-        event["score"].alias("score"), event["status"].alias("status"),
-        event["valid"].alias("valid"), F.col("created_at"),
-    ).where(F.col("valid") & (F.col("status") == COMPLETED))
+    rows = decode_frame(messages, "value", ["created_at"]) \
+        .where(F.col("valid") & (F.col("status") == COMPLETED))
     best = F.max(F.struct(F.col("created_at"), F.col("score")))
     return rows.groupBy(*KEYS).agg(best.alias("b")).select(
         *KEYS, F.col("b.score").alias("score"), F.col("b.created_at").alias("updated_at"))
