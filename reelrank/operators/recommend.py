@@ -174,7 +174,8 @@ def score_titles(
     per_title = weighted.groupBy(*group, "anime_id").agg(F.sum("w").alias("num")) \
         .join(seen, [*group, "anime_id"], "left_anti")
     if group:
-        scored = per_title.join(total, group)
+        # One row per profile: bounded by the number of profiles.
+        scored = per_title.join(broadcast_bounded(total, n_groups), group)
         den = F.col("total").cast("double")
     else:
         # One global total, evaluated once as a scalar subquery of this plan.
