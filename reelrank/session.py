@@ -61,9 +61,3 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     _, hdst = _fs_path(spark, dst)
     fs.mkdirs(hdst.getParent())
     return bool(fs.rename(hsrc, hdst))
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file at ``path``."""
-    fs, hpath = _fs_path(spark, path)
-    fs.create(hpath, True).close()
