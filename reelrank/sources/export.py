@@ -39,10 +39,13 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read CSV file(s) and select ``columns`` by header name, all as text.
 
-    Adds ``file_path`` and ``line_order`` so callers can tell files apart and
-    recover record order.
+    The column order comes from the header, so it may differ from the fixed
+    layout. All files of one read must share one header: Spark checks every
+    file's header against it and fails on a file that differs, rather than
+    mapping its columns by position. Adds ``file_path`` and ``line_order`` so
+    callers can tell files apart and recover record order.
     """
-    df = spark.read.options(**_CSV_OPTIONS).csv(path)
+    df = spark.read.options(**_CSV_OPTIONS).option("enforceSchema", "false").csv(path)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"header lacks columns {missing}")
