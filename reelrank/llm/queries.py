@@ -7,10 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm import language_model, quality, secrets
 from reelrank.llm.decontamination import contaminated
+from reelrank.llm.fingerprints import as_string, hashes, likeness, winnowed, with_next
+from reelrank.llm.language import identify, page_records, train_text_model
+from reelrank.llm.licences import scan_licences
 from reelrank.llm.near_duplicates import near_duplicates
 from reelrank.llm.packing import pack
 from reelrank.llm.repeats import remove_repeats
+from reelrank.llm.secrets import scan_secrets, starter_findings
+
+#: The languages that a corpus is collected in.
+LANGUAGES = ("de", "en", "es", "fr")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -45,3 +53,56 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed.select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def languages_of_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document and every web page, with its posterior and whether to keep the record."""
+    docs = _read(spark, sf_dir, "documents")
+    records = docs.select("doc_id", F.lit(None).cast("long").alias("page_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit("").alias("suffix"))
+    pages = page_records(_read(spark, sf_dir, "pages")).withColumn("doc_id", F.lit(None).cast("long"))
+    return identify(
+        records.unionByName(pages), train_text_model(docs, LANGUAGES), LANGUAGES, ["doc_id", "page_id"], "text", "declared", "host", "suffix"
+    )
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from three quarters of the labelled ones."""
+    docs = _read(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labelled = _read(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label")).join(docs, "doc_id")
+    found = quality.score(docs, quality.train(labelled)).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much better the documents labelled as good predict each document than the whole corpus does."""
+    docs = _read(spark, sf_dir, "documents")
+    good = _read(spark, sf_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
+    counts = language_model.train(docs.select("doc_id", "text").join(good, "doc_id", "left"), "good")
+    return language_model.score(docs, counts).withColumnRenamed("id", "doc_id")
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint, how like it stays when a quarter of the text is replaced, and how like the next one's it is."""
+    docs = _read(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_next(docs.select("*", hashes(winnowed(F.col("text"))).alias("kept")), "doc_id", ["text", "kept"])
+    n = F.length("text")
+    replaced = F.floor(n / 4).cast("int")
+    edited = pairs.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - replaced), F.substring("next_text", F.lit(1), replaced)))
+    edited = edited.withColumn("edited_kept", hashes(winnowed(F.col("edited"))))
+    return edited.select(
+        "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        as_string(F.col("kept")).alias("fingerprint"), as_string(F.col("edited_kept")).alias("edited_fingerprint"),
+        likeness(F.col("kept"), F.col("edited_kept")).alias("near_edited"), likeness(F.col("kept"), F.col("next_kept")).alias("near_next"),
+    )
+
+
+def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document declares."""
+    return scan_licences(_read(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every candidate for a credential in the documents, judged by the forest; secrets are returned as digests."""
+    found = scan_secrets(_read(spark, sf_dir, "documents"), secrets.train(starter_findings(spark)))
+    return found.select(F.col("id").alias("doc_id"), "word_no", F.sha2("candidate", 256).alias("candidate_sha256"), "probability", "secret")
