@@ -25,12 +25,46 @@ def winnowed(text: Column) -> Column:
 
     A text of fewer than GRAM bytes has one hash, that of the whole text; null and empty texts have none.
     """
-    return _bound(_bound(F.encode(F.coalesce(text, F.lit("")), "UTF-8"), _places), lambda p: F.when(
-        F.size(p) < SHORT, _least(p, SHORT_WINDOW)).otherwise(_least(p, WINDOW)))
+    return _bound(_bound(_bytes(text), _places), lambda p: _kept(p, F.size(p) < SHORT))
+
+
+def rewinnowed(known: Column, before: Column, text: Column, unchanged: Column) -> Column:
+    """winnowed(text) for a text whose first `unchanged` bytes are those of `before`, of which `known` has the kept places.
+
+    Only what stands in a window with changed bytes is computed anew.
+    """
+    short = _starts(F.octet_length(text)) < SHORT
+    window = F.when(short, SHORT_WINDOW).otherwise(WINDOW)
+    alike = (_starts(F.octet_length(before)) < SHORT) == short
+    last = F.when(alike, F.greatest(unchanged - GRAM - window + 2, F.lit(0))).otherwise(0)
+
+    def joined(at: Column) -> Column:
+        skipped = F.greatest(at["last"] - at["window"] + 1, F.lit(0))
+        anew = _bound(_bound(F.substring(at["data"], skipped + 1, F.length(at["data"])), _places), lambda p: _kept(p, at["short"]))
+        moved = F.transform(anew, lambda p: p - skipped)
+        return F.concat(F.filter(known, lambda p: _position(p) <= at["last"]), F.filter(moved, lambda p: _position(p) > at["last"]))
+
+    return _bound(F.struct(_bytes(text).alias("data"), last.alias("last"), window.alias("window"), short.alias("short")), joined)
+
+
+def _bytes(text: Column) -> Column:
+    return F.encode(F.coalesce(text, F.lit("")), "UTF-8")
+
+
+def _starts(length: Column) -> Column:
+    return F.greatest(length - GRAM + 1, F.lit(1))
+
+
+def _position(place: Column) -> Column:
+    return F.lit((1 << 32) - 1) - place.bitwiseAND(F.lit((1 << 32) - 1))
+
+
+def _kept(places: Column, short: Column) -> Column:
+    return F.when(short, _least(places, SHORT_WINDOW)).otherwise(_least(places, WINDOW))
 
 
 def _places(data: Column) -> Column:
-    starts = F.when(F.length(data) > 0, F.sequence(F.lit(1), F.greatest(F.length(data) - GRAM + 1, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+    starts = F.when(F.length(data) > 0, F.sequence(F.lit(1), _starts(F.length(data)))).otherwise(F.array().cast("array<int>"))
     return F.transform(
         starts, lambda i: F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.substring(data, i, GRAM)), 33), 32) + (F.lit((1 << 32) - 1) - i)
     )
@@ -66,7 +100,7 @@ def hashes(places: Column) -> Column:
 
 def positions(places: Column) -> Column:
     """The 1-based byte positions of kept places."""
-    return F.transform(places, lambda p: F.lit((1 << 32) - 1) - p.bitwiseAND(F.lit((1 << 32) - 1)))
+    return F.transform(places, _position)
 
 
 def as_string(kept: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import language_model, quality, secrets
 from reelrank.llm.decontamination import contaminated
-from reelrank.llm.fingerprints import as_string, hashes, likeness, winnowed, with_next
+from reelrank.llm.fingerprints import as_string, hashes, likeness, rewinnowed, winnowed, with_next
 from reelrank.llm.language import identify, page_records, train_text_model
 from reelrank.llm.licences import scan_licences
 from reelrank.llm.near_duplicates import near_duplicates
@@ -85,11 +85,13 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint, how like it stays when a quarter of the text is replaced, and how like the next one's it is."""
     docs = _read(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs.select("*", hashes(winnowed(F.col("text"))).alias("kept")), "doc_id", ["text", "kept"])
+    pairs = with_next(docs.select("*", winnowed(F.col("text")).alias("places")), "doc_id", ["text", "places"])
     n = F.length("text")
     replaced = F.floor(n / 4).cast("int")
-    edited = pairs.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - replaced), F.substring("next_text", F.lit(1), replaced)))
-    edited = edited.withColumn("edited_kept", hashes(winnowed(F.col("edited"))))
+    unchanged = F.substring("text", F.lit(1), n - replaced)
+    edited = pairs.withColumn("edited", F.concat(unchanged, F.substring("next_text", F.lit(1), replaced)))
+    again = rewinnowed(F.col("places"), F.col("text"), F.col("edited"), F.octet_length(unchanged))
+    edited = edited.withColumn("edited_kept", hashes(again)).withColumns({"kept": hashes(F.col("places")), "next_kept": hashes(F.col("next_places"))})
     return edited.select(
         "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         as_string(F.col("kept")).alias("fingerprint"), as_string(F.col("edited_kept")).alias("edited_fingerprint"),
