@@ -89,10 +89,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if kept is not None:
             rows = tuple(np.concatenate(x) for x in zip(kept, rows, strict=True))
         tree, prefix, ids, sketch = rows
+        alike = np.zeros((REACH + 1, len(ids)), bool)
         for step in range(1, min(REACH, len(ids) - 1) + 1):
-            later = np.arange(max(step, fresh), len(ids))
+            later = np.arange(step, len(ids))
             later = later[(tree[later] == tree[later - step]) & (prefix[later] == prefix[later - step]).all(axis=1)]
             later = later[(sketch[later] == sketch[later - step]).sum(axis=1) >= SKETCH_AGREES]
+            alike[step, later] = True
+            for near in range(1, step):  # rows that a row in between connects need no link of their own
+                later = later[~(alike[near, later] & alike[step - near, later - near])]
+            later = later[later >= fresh]
             if len(later):
                 yield pa.RecordBatch.from_arrays([pa.array(ids[later]), pa.array(ids[later - step])], ["a", "b"])
         kept = tuple(x[-REACH:] for x in rows)
