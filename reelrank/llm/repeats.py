@@ -23,6 +23,9 @@ FILTER_BITS = 27
 #: Keys on more places than this are split; there are at most a place count's HOT-th part of them.
 HOT = 20_000
 
+#: Bytes of a string's hash that are exchanged; with the 64 bits of its key they tell strings apart.
+HASH_BYTES = 6
+
 _ONE = np.uint64(1)
 
 
@@ -90,9 +93,9 @@ def _starts(width: int, repeated, hot):
                 new[1:] = (text[1:] != text[:-1]) | (place[1:] >> 6 != place[:-1] >> 6) | (part[1:] != part[:-1])
                 cut = np.flatnonzero(new)
                 mask = np.bitwise_or.reduceat(_ONE << (place & 63).astype(np.uint64), cut)
-                blobs = pa.Array.from_buffers(
-                    pa.binary(), len(cut), [None, pa.py_buffer((np.append(cut, len(at)) * 8).astype(np.int32)), pa.py_buffer(hashes)]
-                )
+                short = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, -HASH_BYTES:])
+                ends = (np.append(cut, len(at)) * HASH_BYTES).astype(np.int32)
+                blobs = pa.Array.from_buffers(pa.binary(), len(cut), [None, pa.py_buffer(ends), pa.py_buffer(short)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part[cut].view(np.int64)), pa.array(ids[first:end][text[cut]], pa.int64()), pa.array(place[cut] >> 6, pa.int64()), pa.array(mask.view(np.int64)), blobs],
                     ["part", "id", "block", "mask", "hashes"],
@@ -106,7 +109,11 @@ def _repeated(table: pa.Table) -> pa.RecordBatch:
     table = table.combine_chunks()
     masks = table.column("mask").to_numpy()
     row, bit = np.nonzero(np.unpackbits(masks.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
-    hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint64)
+    short = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
+    hashes = np.zeros((len(short), 8), np.uint8)
+    hashes[:, -HASH_BYTES:] = short
+    # strings of different keys differ, so the key takes part in what is compared
+    hashes = mix(hashes.view(np.uint64).ravel() ^ mix(table.column("part").to_numpy().view(np.uint64))[row])
     order = np.argsort(hashes)
     equal = np.append(False, hashes[order][1:] == hashes[order][:-1])
     twice = np.zeros(len(hashes), bool)
@@ -160,6 +167,14 @@ def repeated_starts(docs: DataFrame, id_col: str, text_col: str, width: int) ->
     return starts.repartition("part").sortWithinPartitions("part").mapInArrow(_compare, "id long, block long, mask long")
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts compressed, as they are exchanged."""
+    for batch in batches:
+        texts = batch.column(1).fill_null(b"").to_pylist()
+        packed = pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), packed, pa.array([len(t) for t in texts], pa.int64())], ["id", "packed", "size"])
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 400) -> DataFrame:
     """(id, kept, n_bytes, n_removed, n_spans) for every row of docs.
 
@@ -175,8 +190,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n, gone, spans = [], [], [], []
-            for text, blocks, masks in zip(*(batch.column(i) for i in (1, 2, 3)), strict=True):
-                data = np.frombuffer(text.as_py() or b"", np.uint8)
+            for packed, size, blocks, masks in zip(*(batch.column(i) for i in (1, 2, 3, 4)), strict=True):
+                data = np.frombuffer(pa.decompress(packed.as_py(), size.as_py(), "zstd", asbytes=True), np.uint8)
                 off = np.zeros(len(data) + 2, bool)
                 if blocks.is_valid and len(blocks):
                     bits = np.unpackbits(np.asarray(masks.values).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
@@ -193,6 +208,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ["id", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    return texts.join(found, "id", "left").select("id", "text", "blocks", "masks").mapInArrow(
+    packed = texts.mapInArrow(_packed, "id long, packed binary, size long")
+    return packed.join(found, "id", "left").select("id", "packed", "size", "blocks", "masks").mapInArrow(
         cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
