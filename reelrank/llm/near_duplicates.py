@@ -161,9 +161,9 @@ def near_duplicates(
     alone too; repeated ids count as one document. Other columns, whatever their names, are ignored.
     """
     signed = signatures(docs, id_col, text_col, words).checkpoint()
-    same = signed.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min(F.struct("id", "signature")).alias("first"))
+    same = signed.where("n_shingles > 0 and id is not null").groupBy("n_shingles", "digest").agg(F.min(F.struct("id", "signature")).alias("first"))
     same = same.select("n_shingles", "digest", F.col("first.id").alias("first"), F.col("first.signature").alias("signature"))
-    links = candidate_links(same.select(F.col("first").alias("id"), "signature").where("id is not null"))
+    links = candidate_links(same.select(F.col("first").alias("id"), "signature"))
     clusters = components(links).withColumnRenamed("component", "cluster").checkpoint()
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
     blocks = F.ceil(F.col("size") / BLOCK)
@@ -183,7 +183,7 @@ def near_duplicates(
     named = same.drop("signature").join(groups, "first", "left").select(
         F.col("n_shingles").alias("n"), F.col("digest").alias("d"), F.coalesce("component", "first").alias("c")
     )
-    component = F.coalesce("c", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("c", "id"))
     return signed.join(named, (F.col("n_shingles") == F.col("n")) & (F.col("digest") == F.col("d")), "left").select(
         "id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
     )
