@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Sign and digits, with optional ASCII white space around them (Java's \s).
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*\z"
 
 
 def int_text(cell: Column, bits: int = 32) -> Column:

@@ -10,7 +10,7 @@ retracts a completed score.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import int_text
@@ -92,14 +92,12 @@ def clean_ratings(raw: DataFrame, order: str = "line_no") -> DataFrame:
 def annotate_last_score(raw: DataFrame, order: str = "line_no") -> DataFrame:
     """Every usable completed line with ``last_score``, its key's latest score.
 
-    This is the windowed "last value over the (user, title) partition", written
-    as an aggregate joined back on the key: the aggregate combines map-side,
-    and adaptive execution splits a hot key's partition in the join, which a
-    window over that key could not do.
+    One window over (user, title): one scan and one shuffle. A hot title is
+    spread over its users, and a person rates a title a few times at most.
     """
     lines = completed(usable_events(raw, order))
-    last = latest_score(lines, order).withColumnRenamed("score", "last_score")
-    return lines.join(last, KEYS).select(order, "user_name", "anime_id", "score", "last_score")
+    last = F.max_by("score", order).over(Window.partitionBy(*KEYS))
+    return lines.select(order, "user_name", "anime_id", "score", last.alias("last_score"))
 
 
 def profile_scores(lines: DataFrame, order: str, group: str = "file_name") -> DataFrame:

@@ -94,18 +94,19 @@ def overlap_moments(ratings: DataFrame, profile: DataFrame, group: list[str] | N
 
     ``ratings``: ``user_name, anime_id, score``; ``profile``: ``[group...,]
     anime_id, score``. Every rating pairs with every profile entry of the same
-    title. Returns ``[group...,] user_name, n_shared, sxy, sxx, syy``.
+    title. Returns ``[group...,] user_name, n_shared, sxy, sxx, syy``; the sums
+    are exact ``decimal(38,0)`` values, and one that doesn't fit fails the query.
     """
     group = group or []
-    x = F.col("x")
-    y = F.col("y")
+    x = F.col("x").cast("decimal(19,0)")
+    y = F.col("y").cast("decimal(19,0)")
     pairs = ratings.select("user_name", "anime_id", F.col("score").alias("x")) \
         .join(_profile_side(profile, group), "anime_id")
     return pairs.groupBy(*group, "user_name").agg(
         F.count(F.lit(1)).alias("n_shared"),
-        F.try_sum(F.try_multiply(x, y)).alias("sxy"),
-        F.try_sum(F.try_multiply(x, x)).alias("sxx"),
-        F.try_sum(F.try_multiply(y, y)).alias("syy"),
+        F.sum(x * y).alias("sxy"),
+        F.sum(x * x).alias("sxx"),
+        F.sum(y * y).alias("syy"),
     )
 
 

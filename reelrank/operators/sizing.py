@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a narrow (a few columns) side that may be broadcast: a few tens of MB.
-BROADCAST_MAX_ROWS = 2_000_000
+# Rows of a narrow side that may be broadcast: tens of MB, with the names it may hold.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

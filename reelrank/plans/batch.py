@@ -139,7 +139,8 @@ def profile_overlap_moments(spark: SparkSession, data_dir: str,
                             profile_file: str | None = None) -> DataFrame:
     """Co-rating statistics of every user against one profile."""
     profile = broadcast_if_small(profile_of(spark, data_dir, profile_file))
-    return rec.overlap_moments(export_ratings(spark, data_dir), profile)
+    moments = rec.overlap_moments(export_ratings(spark, data_dir), profile)
+    return moments.withColumns({c: F.col(c).cast("bigint") for c in ("sxy", "sxx", "syy")})
 
 
 def last_score_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +151,9 @@ def last_score_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines the replay refuses, with the first failing reason."""
     return rejected_lines(read_table(spark, data_dir, "watch_list_export"), "line_no")
+
+
+def ratings_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title the number of people who completed and rated it, and their mean score."""
+    return export_ratings(spark, data_dir).groupBy("anime_id").agg(
+        F.count("*").alias("n_ratings"), F.avg("score").alias("mean_score"))

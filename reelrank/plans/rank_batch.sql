@@ -5,9 +5,9 @@
 -- parameter :profile_file, and {k} and {hint}, filled in by the caller.
 WITH usable AS (
   SELECT username AS user_name,
-         CAST(try_cast(regexp_extract(anime_id, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS INT) AS BIGINT) AS anime_id,
-         CAST(try_cast(regexp_extract(my_score, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS INT) AS BIGINT) AS score,
-         try_cast(regexp_extract(my_status, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS INT) AS status,
+         CAST(try_cast(regexp_extract(anime_id, '^\\s*([+-]?[0-9]+)\\s*\\z', 1) AS INT) AS BIGINT) AS anime_id,
+         CAST(try_cast(regexp_extract(my_score, '^\\s*([+-]?[0-9]+)\\s*\\z', 1) AS INT) AS BIGINT) AS score,
+         try_cast(regexp_extract(my_status, '^\\s*([+-]?[0-9]+)\\s*\\z', 1) AS INT) AS status,
          line_order
   FROM {export}
 ),
@@ -21,8 +21,8 @@ ratings AS (
 profile AS (
   SELECT anime_id, max_by(score, line_order) AS score
   FROM (
-    SELECT CAST(try_cast(regexp_extract(anime_id, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS INT) AS BIGINT) AS anime_id,
-           CAST(try_cast(regexp_extract(my_score, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS INT) AS BIGINT) AS score,
+    SELECT CAST(try_cast(regexp_extract(anime_id, '^\\s*([+-]?[0-9]+)\\s*\\z', 1) AS INT) AS BIGINT) AS anime_id,
+           CAST(try_cast(regexp_extract(my_score, '^\\s*([+-]?[0-9]+)\\s*\\z', 1) AS INT) AS BIGINT) AS score,
            line_order
     FROM {profile_lines}
     WHERE file_name = :profile_file
@@ -32,9 +32,9 @@ profile AS (
 ),
 moments AS (
   SELECT {hint} r.user_name,
-         sum(r.score * p.score) AS sxy,
-         sum(r.score * r.score) AS sxx,
-         sum(p.score * p.score) AS syy
+         sum(CAST(r.score AS DECIMAL(19, 0)) * CAST(p.score AS DECIMAL(19, 0))) AS sxy,
+         sum(CAST(r.score AS DECIMAL(19, 0)) * CAST(r.score AS DECIMAL(19, 0))) AS sxx,
+         sum(CAST(p.score AS DECIMAL(19, 0)) * CAST(p.score AS DECIMAL(19, 0))) AS syy
   FROM ratings AS r JOIN profile AS p ON r.anime_id = p.anime_id
   GROUP BY r.user_name
 ),
@@ -49,7 +49,7 @@ neighbours AS (
   LIMIT {k}
 ),
 weights AS (
-  SELECT /*+ BROADCAST(n) */ r.anime_id,
+  SELECT r.anime_id,
          CAST(n.units AS DECIMAL(20, 0)) * CAST(r.score AS DECIMAL(20, 0)) AS w
   FROM ratings AS r JOIN neighbours AS n ON r.user_name = n.user_name
 )

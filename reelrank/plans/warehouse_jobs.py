@@ -185,3 +185,22 @@ def update_suggestions(spark: SparkSession, data_dir: str, day=None, export_file
     wh = _take_over(spark, data_dir)
     batch = batch_completed_scores(spark, data_dir, day)
     return refresh_suggestions(wh, batch, _export_profile(spark, data_dir, export_file), k)
+
+
+def neighbour_overlap_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Per exported profile: candidate users, those whose overlap product is 0, and both among the ``k`` kept.
+
+    A product of 0 gives the highest similarity, so such users are kept first.
+    """
+    exports = read_table(spark, data_dir, "profile_exports")
+    ratings = stored_ratings(read_table(spark, data_dir, "stored_ratings"))
+    moments = rec.overlap_moments(ratings, broadcast_if_small(import_rows(exports)), ["file_name"])
+    kept = rec.nearest_users(rec.similarities(moments, rec.WAREHOUSE, ["file_name"]), k, ["file_name"])
+    zero = moments.where("sxy = 0").select("file_name", "user_name", F.lit(1).alias("zero"))
+    all_counts = moments.groupBy("file_name").agg(
+        F.count("*").alias("candidates"), F.count_if(F.col("sxy") == 0).alias("zero_product"))
+    kept_counts = kept.join(zero, ["file_name", "user_name"], "left").groupBy("file_name").agg(
+        F.count("*").alias("kept"), F.count("zero").alias("kept_zero"))
+    counts = ["candidates", "zero_product", "kept", "kept_zero"]
+    return exports.select("file_name").join(all_counts, "file_name", "left").join(kept_counts, "file_name", "left") \
+        .select("file_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])

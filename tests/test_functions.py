@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.functions.codec import decode_body, encode_body
+from reelrank.functions.codec import decode_body, decode_frame, encode_body
 from reelrank.functions.days import parse_day
 from reelrank.functions.text import int_text
 
@@ -96,3 +96,10 @@ def test_padded_days_pass(day):
 def test_other_days_fail(day):
     with pytest.raises(ValueError):
         parse_day(day)
+
+
+def test_bodies_with_more_than_one_value_are_invalid(spark):
+    event = '{"user_name": %s, "anime_id": 1, "score": 2, "status": 2}'
+    bodies = [event % "5.0", event % "1e3", event % '"a"' + " x", (event % '"a"') * 2, event % '"a"' + "}", f" {event % '"a"'} "]
+    rows = decode_frame(spark.createDataFrame(list(enumerate(bodies)), "i int, b string"), "b", ["i"]).sort("i").collect()
+    assert [r.user_name for r in rows] == ["5.0", "1e3", None, None, None, "a"]

@@ -107,3 +107,11 @@ def test_plan_has_no_python_or_cartesian_product(frames):
     plan = rec.recommend(ratings, profile, rec.BATCH, 3, 15)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_large_scores_count_in_full(spark):
+    ratings = spark.createDataFrame([("u", 1, 4000000000), ("u", 2, 1), ("u", 3, 5)], "user_name string, anime_id long, score long")
+    profile = ratings.select("anime_id", "score")
+    row = rec.overlap_moments(ratings, profile).first()
+    assert row.n_shared == 3 and int(row.sxy) == 4000000000**2 + 26
+    assert abs(rec.similarities(rec.overlap_moments(ratings, profile), rec.WAREHOUSE).first().similarity) < 1e-9
