@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Links that one task holds after each pass; a few links in many tasks would mostly cost files.
+LINKS_PER_TASK = 200_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in the links (a, b); the component is the smallest id reachable.
@@ -25,7 +28,8 @@ def components(links: DataFrame) -> DataFrame:
         wide = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
         least = wide.groupBy("a").agg(F.min("b").alias("m"))
         near = wide.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("s"))
-        stars = near.select("s.*").where("a <> b").distinct().checkpoint()
+        tasks = now[0] // LINKS_PER_TASK + 1
+        stars = near.select("s.*").where("a <> b").distinct().coalesce(tasks).checkpoint()
     return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         stars.select("b", "b").distinct()
     )
