@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 #: An odd 64-bit constant (the golden ratio), the base of the polynomial hashes.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
