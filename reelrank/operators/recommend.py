@@ -35,7 +35,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.sizing import broadcast_bounded, broadcast_if_small
+from reelrank.operators.sizing import BROADCAST_MAX_ROWS, broadcast_bounded, broadcast_if_small
 
 NANO = 1_000_000_000
 
@@ -225,3 +225,28 @@ def recommend(
     neighbours = nearest_users(scored_users, k, group)
     titles = score_titles(ratings, neighbours, profile, preset, k, group, n_groups)
     return top_titles(titles, n, group)
+
+
+def recommend_groups(
+    ratings: DataFrame,
+    profiles: DataFrame,
+    preset: Similarity,
+    k: int,
+    n: int | None,
+    group: list[str],
+    block_rows: int = BROADCAST_MAX_ROWS // 2,
+) -> DataFrame:
+    """``recommend`` for any number of profiles, in blocks of whole profiles of about ``block_rows`` rows.
+
+    Each block is small enough to be broadcast, so the ratings aren't shuffled
+    by title however many profiles there are. ``profiles`` is read several
+    times; give a stored or checkpointed table.
+    """
+    blocks = profiles.count() // block_rows + 1
+    block = F.pmod(F.xxhash64(*group), F.lit(blocks))
+    sizes = profiles.select(*group, block.alias("block")).groupBy("block").agg(F.count_distinct(*group).alias("n"))
+    ranked = None
+    for number, n_groups in sorted(tuple(r) for r in sizes.collect()) or [(0, 0)]:
+        part = recommend(ratings, profiles.where(block == number), preset, k, n, group, n_groups)
+        ranked = part if ranked is None else ranked.union(part)
+    return ranked

@@ -120,10 +120,8 @@ def recommend_existing_user(spark: SparkSession, data_dir: str, user_name: str |
 def recommend_batch_all_profiles(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
                                  n: int = DEFAULT_N) -> DataFrame:
     """The batch top ``n`` for every profile file in one job: ``file_name, rank, anime_id, rating``."""
-    profiles = all_profiles(spark, data_dir)
-    n_groups = profiles.select("file_name").distinct().count()
-    return rec.recommend(export_ratings(spark, data_dir), profiles, rec.BATCH, k, n,
-                         group=["file_name"], n_groups=n_groups)
+    profiles = all_profiles(spark, data_dir).checkpoint()
+    return rec.recommend_groups(export_ratings(spark, data_dir), profiles, rec.BATCH, k, n, ["file_name"])
 
 
 def nearest_users_batch(spark: SparkSession, data_dir: str, profile_file: str | None = None,

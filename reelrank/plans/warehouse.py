@@ -8,12 +8,14 @@ Tables:
   status int, dt date``, partitioned by ``dt``; scores and statuses are kept
   at full width.
 * ``profile``     - ``file_name string, anime_id bigint, score bigint``
-* ``live_ratings`` - the ratings plus ``updated_at``, kept by a stream
+* ``live_ratings`` - the ratings plus ``updated_at``, the base of a stream's upserts
+* ``live_updates`` - the updates a stream has appended since that base was written
 
 Tables are created when absent. A table that is rebuilt from a query reading
 the same table is written as a new version folder first and only then
 repointed with ``ALTER TABLE ... SET LOCATION``: until the new version is
 complete, readers keep seeing the old one, and a failed run leaves it intact.
+Replaced versions stay on disk for such readers until ``remove_old_versions``.
 Daily partitions are replaced with dynamic partition overwrite, so loading a
 day touches no other day.
 """
@@ -24,6 +26,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import delete_folder
+
 TABLES = {
     "ratings": ("user_name string, anime_id bigint, score bigint", None),
     "suggestions": ("anime_id bigint, rate double", None),
@@ -32,6 +36,7 @@ TABLES = {
     # The ratings kept current by a stream: each row remembers the creation
     # time of the update that set its score (NULL for rows never updated).
     "live_ratings": ("user_name string, anime_id bigint, score bigint, updated_at timestamp", None),
+    "live_updates": ("user_name string, anime_id bigint, score bigint, updated_at timestamp", None),
 }
 
 
@@ -42,6 +47,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._current: dict[str, str] = {}
+        self._replaced: list[str] = []
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -71,8 +78,26 @@ class Warehouse:
         rows.select(*columns).write.mode("errorifexists").parquet(target)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{target}'")
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
+        if table in self._current:
+            self._replaced.append(self._current[table])
+        self._current[table] = target
         return self.table(table)
 
+    def remove_old_versions(self) -> int:
+        """Delete the table versions that this object wrote and has since replaced; returns their number.
+
+        Call it when no query reads them any more. Versions written by other runs are left alone.
+        """
+        done = len(self._replaced)
+        while self._replaced:
+            delete_folder(self.spark, self._replaced.pop())
+        return done
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to an unpartitioned table."""
+        columns = [c.split(" ")[0] for c in TABLES[table][0].split(", ")]
+        rows.select(*columns).write.insertInto(self.name(table))
+
     def replace_day(self, day, rows: DataFrame, append: bool = False) -> DataFrame:
         """Write ``rows`` as the daily table's partition ``dt = day``.
 

@@ -1,10 +1,10 @@
 """Warehouse jobs: profile import, merges and suggestion refreshes.
 
 Each job takes a data folder holding the input tables as Parquet
-(``profile_exports``, ``stored_ratings``, ``daily_scores``), opens a fresh
-warehouse below the shared work folder, takes over the stored tables it
-needs, does its work through the warehouse tables and returns the resulting
-table as read back.
+(``profile_exports``, ``stored_ratings``, ``daily_scores``), does its work
+through warehouse tables and returns the resulting table as read back. The
+merging jobs take the warehouse that holds the ratings, so that each day builds
+on the last; without one they start a fresh warehouse from ``stored_ratings``.
 
 The ``warehouse`` similarity preset ranks with the log-cosine of each user's
 co-rated scores, and scores a title by the similarity-weighted mean of the
@@ -24,7 +24,7 @@ from reelrank.operators.sizing import broadcast_if_small
 from reelrank.plans.batch import first_name
 from reelrank.plans.warehouse import Warehouse, open_warehouse
 from reelrank.session import work_dir
-from reelrank.sources.profiles import parse_export_entries
+from reelrank.sources.profiles import parse_export_entries, read_export_files
 from reelrank.sources.tables import read_table
 
 DEFAULT_K = 10_000
@@ -76,6 +76,11 @@ def import_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.replace("profile", import_rows(read_table(spark, data_dir, "profile_exports")))
 
 
+def import_profile_files(spark: SparkSession, path: str, wh: Warehouse, root: str | None = None) -> DataFrame:
+    """Import XML export files into a warehouse's profile table; returns the table."""
+    return wh.replace("profile", import_rows(read_export_files(spark, path, root)))
+
+
 def import_profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every export with one score per title per file; returns the profile table."""
     wh = new_warehouse(spark)
@@ -108,10 +113,9 @@ def recommend_warehouse(spark: SparkSession, data_dir: str, export_file: str | N
 def recommend_warehouse_all_profiles(spark: SparkSession, data_dir: str,
                                      k: int = DEFAULT_K) -> DataFrame:
     """Warehouse ranking for every export in one job: ``file_name, rank, anime_id, rate``."""
-    profiles = import_rows(read_table(spark, data_dir, "profile_exports"))
-    n_groups = read_table(spark, data_dir, "profile_exports").count()
-    ranked = rec.recommend(stored_ratings(read_table(spark, data_dir, "stored_ratings")), profiles,
-                           rec.WAREHOUSE, k, None, group=["file_name"], n_groups=n_groups)
+    profiles = import_rows(read_table(spark, data_dir, "profile_exports")).checkpoint()
+    ranked = rec.recommend_groups(stored_ratings(read_table(spark, data_dir, "stored_ratings")), profiles,
+                                  rec.WAREHOUSE, k, None, ["file_name"])
     return ranked.withColumnRenamed("rating", "rate")
 
 
@@ -137,30 +141,34 @@ def batch_completed_scores(spark: SparkSession, data_dir: str, day=None) -> Data
     return day_completed_scores(daily, _day(spark, data_dir, day))
 
 
-def _take_over(spark: SparkSession, data_dir: str) -> Warehouse:
-    wh = new_warehouse(spark)
-    wh.replace("ratings", read_table(spark, data_dir, "stored_ratings"))
-    return wh
+def _ratings_home(spark: SparkSession, data_dir: str, wh: Warehouse | None) -> tuple[Warehouse, DataFrame]:
+    """The warehouse to write to and the ratings to start from."""
+    if wh is not None:
+        return wh, wh.table("ratings")
+    return new_warehouse(spark), read_table(spark, data_dir, "stored_ratings")
 
 
-def merge_day(wh: Warehouse, batch: DataFrame, mode: str = "upsert") -> DataFrame:
-    """Merge one day's batch into the warehouse ratings table; returns the new table."""
-    return wh.replace("ratings", merge_ratings(wh.table("ratings"), batch, mode))
+def merge_day(wh: Warehouse, batch: DataFrame, mode: str = "upsert", stored: DataFrame | None = None) -> DataFrame:
+    """Merge one day's batch into the ratings and store them; returns the new table.
+
+    The ratings are the warehouse's own unless ``stored`` gives others.
+    """
+    return wh.replace("ratings", merge_ratings(wh.table("ratings") if stored is None else stored, batch, mode))
 
 
-def merge_ratings_update(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+def merge_ratings_update(spark: SparkSession, data_dir: str, day=None, wh: Warehouse | None = None) -> DataFrame:
     """Merge one day into the ratings table without inserting new keys."""
-    wh = _take_over(spark, data_dir)
-    return merge_day(wh, batch_completed_scores(spark, data_dir, day), "update")
+    wh, stored = _ratings_home(spark, data_dir, wh)
+    return merge_day(wh, batch_completed_scores(spark, data_dir, day), "update", stored)
 
 
-def merge_ratings_upsert(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+def merge_ratings_upsert(spark: SparkSession, data_dir: str, day=None, wh: Warehouse | None = None) -> DataFrame:
     """Upsert one day into the ratings table."""
-    wh = _take_over(spark, data_dir)
-    return merge_day(wh, batch_completed_scores(spark, data_dir, day), "upsert")
+    wh, stored = _ratings_home(spark, data_dir, wh)
+    return merge_day(wh, batch_completed_scores(spark, data_dir, day), "upsert", stored)
 
 
-def backfill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_ratings(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Upsert every loaded day, in day order, onto the stored ratings.
 
     Applying the days one after another leaves each key with the score of the
@@ -168,23 +176,23 @@ def backfill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     ``max_by`` over the day and merged once: one shuffle, whatever the
     number of days.
     """
-    wh = _take_over(spark, data_dir)
-    return merge_day(wh, latest_day_scores(read_table(spark, data_dir, "daily_scores")), "upsert")
+    wh, stored = _ratings_home(spark, data_dir, wh)
+    return merge_day(wh, latest_day_scores(read_table(spark, data_dir, "daily_scores")), "upsert", stored)
 
 
 def refresh_suggestions(wh: Warehouse, batch: DataFrame, profile: DataFrame,
-                        k: int = DEFAULT_K) -> DataFrame:
+                        k: int = DEFAULT_K, stored: DataFrame | None = None) -> DataFrame:
     """Upsert ``batch`` into the ratings table, then rebuild the suggestions table."""
-    merged = merge_day(wh, batch, "upsert")
+    merged = merge_day(wh, batch, "upsert", stored)
     return wh.replace("suggestions", warehouse_ranking(merged, profile, k))
 
 
 def update_suggestions(spark: SparkSession, data_dir: str, day=None, export_file: str | None = None,
-                       k: int = DEFAULT_K) -> DataFrame:
+                       k: int = DEFAULT_K, wh: Warehouse | None = None) -> DataFrame:
     """Daily update: upsert one day into the ratings, then store the full ranking."""
-    wh = _take_over(spark, data_dir)
+    wh, stored = _ratings_home(spark, data_dir, wh)
     batch = batch_completed_scores(spark, data_dir, day)
-    return refresh_suggestions(wh, batch, _export_profile(spark, data_dir, export_file), k)
+    return refresh_suggestions(wh, batch, _export_profile(spark, data_dir, export_file), k, stored)
 
 
 def neighbour_overlap_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:

@@ -55,6 +55,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def delete_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that the caller made itself in this run."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.delete(hpath, True))
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move ``src`` to ``dst`` (a metadata operation on HDFS), creating parents."""
     fs, hsrc = _fs_path(spark, src)

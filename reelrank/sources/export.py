@@ -7,8 +7,9 @@ keep every cell as text - typing is the cleaning step's job - and both honour
 quoted commas, doubled quotes and line breaks inside a quoted cell.
 
 Each row gets ``line_order``, the position of its record in the export: the
-file path, then the record's index within the file. A file read with
-``multiLine`` is never split, so that index follows the file.
+file path, then the start of the file's split and the record's index. A file
+read with ``multi_line`` is never split; an export without line breaks in its
+cells can be read without it, in parallel.
 """
 
 from __future__ import annotations
@@ -27,12 +28,12 @@ _CSV_OPTIONS = {
 
 
 def _line_order(file_path):
-    return F.struct(file_path.alias("file"), F.monotonically_increasing_id().alias("pos"))
+    return F.struct(file_path.alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("pos"))
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read export file(s) at ``path`` with the fixed schema, header skipped."""
-    df = spark.read.options(**_CSV_OPTIONS).schema(EXPORT_SCHEMA).csv(path)
+def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True, schema=EXPORT_SCHEMA) -> DataFrame:
+    """Read export file(s) at ``path`` with the fixed schema by position, header skipped."""
+    df = spark.read.options(**_CSV_OPTIONS).option("multiLine", multi_line).schema(schema).csv(path)
     return df.select("*", _line_order(F.col("_metadata.file_path")).alias("line_order"))
 
 

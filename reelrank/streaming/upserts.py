@@ -2,10 +2,11 @@
 
 Each micro-batch's valid completed events are reduced to one update per
 (user, title): the latest ``created_at``, and among equal times the highest
-score. The batch is then upserted into the ``live_ratings`` table, which
-remembers for every row the creation time of the update that set it, so a
-late event never overrides a newer score. Stored rows (never updated) take any
-update. Because "latest wins" is order-free, the final table does not depend
+score. A batch appends only these updates to ``live_updates``; ``current_ratings``
+merges them with the ``live_ratings`` base on read, and ``fold_updates`` writes
+a new base now and then. Every row remembers the creation time of the update
+that set it, so a late event never overrides a newer score. Stored rows (never
+updated) take any update. Because "latest wins" is order-free, the final table does not depend
 on batch boundaries, arrival order or restarts, and a batch replayed after a
 failure changes nothing.
 
@@ -33,9 +34,13 @@ def completed_updates(messages: DataFrame) -> DataFrame:
     """One update per key: ``user_name, anime_id, score, updated_at``."""
     rows = decode_frame(messages, "value", ["created_at"]) \
         .where(F.col("valid") & (F.col("status") == COMPLETED))
-    best = F.max(F.struct(F.col("created_at"), F.col("score")))
-    return rows.groupBy(*KEYS).agg(best.alias("b")).select(
-        *KEYS, F.col("b.score").alias("score"), F.col("b.created_at").alias("updated_at"))
+    return latest_updates(rows.withColumnRenamed("created_at", "updated_at"))
+
+
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """The latest update per key, and of those at the same time the highest score."""
+    best = F.max(F.struct("updated_at", "score"))
+    return updates.groupBy(*KEYS).agg(best.alias("b")).select(*KEYS, "b.score", "b.updated_at")
 
 
 def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
@@ -63,6 +68,21 @@ def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def current_ratings(wh: Warehouse) -> DataFrame:
+    """The live ratings with every appended update applied."""
+    return apply_updates(wh.table("live_ratings"), latest_updates(wh.table("live_updates")))
+
+
+def fold_updates(wh: Warehouse) -> DataFrame:
+    """Write the current ratings as the new base and start with no updates; call it while no stream runs.
+
+    Stopped in between, it leaves updates that the base already holds, which change nothing.
+    """
+    base = wh.replace("live_ratings", current_ratings(wh))
+    wh.replace("live_updates", wh.table("live_updates").limit(0))
+    return base
+
+
 def start_live_ratings(wh: Warehouse, base: DataFrame) -> DataFrame:
     """Start ``live_ratings`` from a stored ratings table (no row updated yet)."""
     return wh.replace("live_ratings", base.select(
@@ -75,9 +95,9 @@ def _batch_writer(wh: Warehouse, after: Callable[[DataFrame], None] | None):
         updates = completed_updates(batch)
         if updates.isEmpty():
             return
-        merged = wh.replace("live_ratings", apply_updates(wh.table("live_ratings"), updates))
+        wh.append("live_updates", updates)
         if after is not None:
-            after(merged)
+            after(current_ratings(wh))
 
     return write
 
@@ -85,9 +105,9 @@ def _batch_writer(wh: Warehouse, after: Callable[[DataFrame], None] | None):
 def upsert_stream(messages: DataFrame, wh: Warehouse, checkpoint: str,
                   after: Callable[[DataFrame], None] | None = None,
                   available_now: bool = True) -> StreamingQuery:
-    """Start upserting a message stream into ``live_ratings``; resumes from ``checkpoint``.
+    """Start upserting a message stream into the live ratings; resumes from ``checkpoint``.
 
-    ``after`` is called with the new table after every batch that changed it.
+    ``after`` is called with the current ratings after every batch that changed it.
     """
     writer = messages.writeStream.foreachBatch(_batch_writer(wh, after)) \
         .option("checkpointLocation", checkpoint)

@@ -1,9 +1,13 @@
 """Merging a day's batch into the ratings table."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from reelrank.operators.merge import merge_ratings
 from reelrank.operators.ratings import day_completed_scores, latest_day_scores
+from reelrank.plans.warehouse import open_warehouse
+from reelrank.plans.warehouse_jobs import merge_ratings_upsert
 
 SCHEMA = "user_name string, anime_id bigint, score bigint"
 
@@ -27,6 +31,24 @@ def test_update_and_upsert(spark):
     assert _rows(merge_ratings(stored, batch, "upsert")) == [("ann", 1, 8), ("ann", 2, 6), ("bob", 1, 6)]
 
 
+def test_a_large_batch_gives_the_same_rows(spark):
+    stored = spark.createDataFrame([("ann", 1, 5), ("ann", 1, 5), (None, 1, 4), ("eve", 9, 2)], SCHEMA)
+    for mode in ("update", "upsert"):
+        small, large = (merge_ratings(stored, _batch(spark), mode, limit) for limit in (100, 0))
+        assert sorted(map(str, small.collect())) == sorted(map(str, large.collect()))
+
+
+def test_days_build_on_each_other_in_one_warehouse(spark, tmp_path):
+    wh = open_warehouse(spark, str(tmp_path / "warehouse"))
+    days = "user_name string, anime_id bigint, score bigint, status int, dt date"
+    rows = [("ann", 1, 3, 2, dt.date(2026, 4, 1)), ("bob", 2, 5, 2, dt.date(2026, 4, 1)), ("ann", 1, 9, 2, dt.date(2026, 4, 2))]
+    spark.createDataFrame(rows, days).write.parquet(str(tmp_path / "daily_scores.parquet"))
+    merge_ratings_upsert(spark, str(tmp_path), "2026-04-01", wh)
+    got = merge_ratings_upsert(spark, str(tmp_path), "2026-04-02", wh)
+    assert _rows(got) == [("ann", 1, 9), ("bob", 2, 5)]
+    assert wh.remove_old_versions() == 1 and _rows(wh.table("ratings")) == _rows(got)
+
+
 def test_from_an_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     batch = _batch(spark)

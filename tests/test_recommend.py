@@ -115,3 +115,16 @@ def test_large_scores_count_in_full(spark):
     row = rec.overlap_moments(ratings, profile).first()
     assert row.n_shared == 3 and int(row.sxy) == 4000000000**2 + 26
     assert abs(rec.similarities(rec.overlap_moments(ratings, profile), rec.WAREHOUSE).first().similarity) < 1e-9
+
+
+def test_blocks_of_profiles_equal_single_runs(spark):
+    ratings = spark.createDataFrame([(f"u{i % 7}", i % 11, i % 10 + 1) for i in range(70)],
+                                    "user_name string, anime_id bigint, score bigint")
+    rows = [(f"p{p}", (p * 3 + i) % 11, i + 1) for p in range(5) for i in range(4)]
+    profiles = spark.createDataFrame(rows, "file_name string, anime_id bigint, score bigint")
+    got = rec.recommend_groups(ratings, profiles, rec.WAREHOUSE, 3, None, ["file_name"], block_rows=6)
+    for p in range(5):
+        one = rec.recommend(ratings, profiles.where(F.col("file_name") == f"p{p}").drop("file_name"), rec.WAREHOUSE, 3)
+        mine = got.where(F.col("file_name") == f"p{p}").orderBy("rank").select("anime_id", "rating")
+        assert mine.collect() == one.collect()
+    assert rec.recommend_groups(ratings, profiles.limit(0), rec.WAREHOUSE, 3, None, ["file_name"]).count() == 0

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.plans.batch import ratings_from_csv
+from reelrank.plans.warehouse import open_warehouse
+from reelrank.plans.warehouse_jobs import import_profile_files
 from reelrank.sources.export import read_csv_by_header, read_export_csv
 from reelrank.sources.profiles import read_profile_csv
 
@@ -63,3 +65,31 @@ def test_csv_with_another_header_order_fails_instead_of_mixing(spark):
     _write(folder, "b.csv", "anime_id,my_score\n4,5\n")
     with pytest.raises(Exception):
         read_csv_by_header(spark, folder, ["anime_id", "my_score"]).collect()
+
+
+def test_profile_csv_by_position(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder, "me.csv", "title,mark\n5,8\n6,\n")
+    rows = read_profile_csv(spark, folder, folder, by_position=True).orderBy("line_order").collect()
+    assert [(r.file_name, r.anime_id, r.my_score) for r in rows] == [("me.csv", "5", "8"), ("me.csv", "6", None)]
+
+
+def test_export_without_line_breaks_is_read_in_parallel(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder, "part-0.csv", HEADER + "".join(f"u,{i},3,,,5,2,0,0,0,\n" for i in range(3000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        raw = read_export_csv(spark, folder, multi_line=False)
+        assert raw.rdd.getNumPartitions() > 1
+        assert [int(r.anime_id) for r in raw.orderBy("line_order").select("anime_id").collect()] == list(range(3000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_xml_files_fill_the_profile_table(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    entry = "<anime><series_animedb_id>{}</series_animedb_id><my_score>{}</my_score><my_status>{}</my_status></anime>"
+    # A list made up for the test.
+    _write(folder, "me.xml", "<list>" + entry.format(5, 8, "Completed") + "\n" + entry.format(6, 7, "Dropped") + "</list>")
+    wh = open_warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert [tuple(r) for r in import_profile_files(spark, folder, wh, folder).collect()] == [("me.xml", 5, 8)]
