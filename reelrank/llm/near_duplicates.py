@@ -172,10 +172,11 @@ def near_duplicates(
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     shared = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("size")) < SHARED)
     spread = F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own))
-    found = _confirmed(members.join(texts, "id").select("cluster", "id", "text", F.explode(spread).alias("block")), words, percent)
+    members = members.join(texts, "id").checkpoint()  # few of all texts, and larger clusters read them again
+    found = _confirmed(members.select("cluster", "id", "text", F.explode(spread).alias("block")), words, percent)
     found = found.where("a <> b").distinct().checkpoint()
     if sizes.where(F.col("size") > BLOCK).limit(1).count():
-        found = found.union(_across_blocks(members.where("blocks > 1"), found, texts, own, words, percent))
+        found = found.union(_across_blocks(members.where("blocks > 1"), found, own, words, percent))
         groups = components(found)
     else:
         groups = found.select(F.col("a").alias("id"), F.col("b").alias("component"))
@@ -189,8 +190,9 @@ def near_duplicates(
     )
 
 
-def _across_blocks(members: DataFrame, found: DataFrame, texts: DataFrame, own: F.Column, words: int, percent: int) -> DataFrame:
+def _across_blocks(texts: DataFrame, found: DataFrame, own: F.Column, words: int, percent: int) -> DataFrame:
     """Links of clusters with several blocks: all that the blocks' largest group doesn't hold, against every block."""
+    members = texts.select("cluster", "id", "blocks").distinct()
     named = members.join(components(found), "id", "left").withColumn("component", F.coalesce("component", "id"))
     groups = named.groupBy("cluster", "component").agg(F.count("*").alias("n"))
     largest = groups.groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("top"))
@@ -202,5 +204,5 @@ def _across_blocks(members: DataFrame, found: DataFrame, texts: DataFrame, own:
     steps = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
     cells = F.transform(steps(F.col("parts")), lambda p: own * F.col("parts") + p)
     cells = F.when(F.col("rest"), F.array_union(cells, F.transform(steps(F.col("blocks")), lambda b: b * F.col("parts") + part))).otherwise(cells)
-    rows = named.select("cluster", "id", F.explode(cells).alias("block")).join(texts, "id")
+    rows = named.select("cluster", "id", F.explode(cells).alias("block")).join(texts.select("id", "text"), "id")
     return _confirmed(rows, words, percent).where("a <> b").distinct().checkpoint()
