@@ -9,13 +9,14 @@ title.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import recommend as rec
 from reelrank.operators.ratings import (
     annotate_last_score, clean_ratings, profile_scores, rejected_lines,
 )
+from reelrank.operators.similar_titles import most_similar_titles
 from reelrank.operators.sizing import broadcast_if_small
 from reelrank.sources.export import read_export_csv
 from reelrank.sources.tables import read_table
@@ -155,3 +156,38 @@ def ratings_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title the number of people who completed and rated it, and their mean score."""
     return export_ratings(spark, data_dir).groupBy("anime_id").agg(
         F.count("*").alias("n_ratings"), F.avg("score").alias("mean_score"))
+
+
+def similar_titles(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """For every title the ``n`` titles most like it by the people who completed both."""
+    return most_similar_titles(export_ratings(spark, data_dir).checkpoint(), n)
+
+
+def evaluate_recommenders(ratings: DataFrame, profile_lines: DataFrame, order: str = "line_order",
+                          k: int = DEFAULT_K, n: int = DEFAULT_N) -> DataFrame:
+    """How well each ranking formula brings back titles that were hidden from a profile.
+
+    ``profile_lines`` has ``file_name, anime_id, my_score`` text and ``order``.
+    Every fifth title of a profile, by id, is hidden and the rest is ranked
+    from. Returns a row per file and formula: the hidden titles, those ranked
+    (``found``), those among the first ``n`` (``hits``), and the found titles'
+    mean place as a share of the ranking's length.
+    """
+    ratings = ratings.checkpoint()
+    number = F.row_number().over(Window.partitionBy("file_name").orderBy("anime_id"))
+    profiles = profile_scores(profile_lines, order).withColumn("hidden", number % 5 == 0).checkpoint()
+    hidden = profiles.where("hidden").select("file_name", "anime_id", "hidden")
+    shown = profiles.where("not hidden").select("file_name", "anime_id", "score")
+    found = None
+    for preset in (rec.BATCH, rec.WAREHOUSE, rec.COSINE):
+        ranked = rec.recommend_groups(ratings, shown, preset, k, None, ["file_name"])
+        place = F.when(F.col("hidden"), F.col("rank"))
+        one = ranked.join(broadcast_if_small(hidden), ["file_name", "anime_id"], "left").groupBy("file_name").agg(
+            F.lit(preset.name).alias("formula"), F.count(place).alias("found"), F.count_if(place <= n).alias("hits"),
+            (F.avg(place) / F.count("*")).alias("mean_place"))
+        found = one if found is None else found.union(one)
+    files = profile_lines.select("file_name").distinct() \
+        .join(hidden.groupBy("file_name").agg(F.count("*").alias("hidden")), "file_name", "left") \
+        .select("file_name", F.explode(F.array(*(F.lit(p.name) for p in (rec.BATCH, rec.WAREHOUSE, rec.COSINE)))).alias("formula"), "hidden")
+    return files.join(found, ["file_name", "formula"], "left").select(
+        "file_name", "formula", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("hidden", "found", "hits")), "mean_place")

@@ -122,6 +122,13 @@ class Warehouse:
         """The daily table's partition ``dt = day``."""
         return self.table("daily").where(f"dt = DATE '{day}'")
 
+    def add_days(self, days: list[str]) -> None:
+        """Make files put into the daily table's partition folders of these days visible."""
+        if days:
+            parts = " ".join(f"PARTITION (dt = DATE '{day}')" for day in sorted(days))
+            self.spark.sql(f"ALTER TABLE {self.name('daily')} ADD IF NOT EXISTS {parts}")
+            self.spark.catalog.refreshTable(f"{self.database}.daily")
+
     def take_over_daily(self, rows: DataFrame) -> None:
         """Take over an existing daily table (``rows`` with ``dt``) in one job.
 

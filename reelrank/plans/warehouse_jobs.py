@@ -13,7 +13,7 @@ neighbours' scores, where a neighbour who did not rate the title counts 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import int_text
@@ -195,6 +195,30 @@ def update_suggestions(spark: SparkSession, data_dir: str, day=None, export_file
     return refresh_suggestions(wh, batch, _export_profile(spark, data_dir, export_file), k, stored)
 
 
+def suggestion_changes(spark: SparkSession, data_dir: str, first_day=None, second_day=None,
+                       export_file: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+    """What a further day of ratings changes in one person's suggestions.
+
+    One warehouse is updated for the first day and then for the second (by
+    default the two latest loaded ones). Returns ``anime_id, rate_before,
+    rank_before, rate_after, rank_after`` for every title that either update
+    suggests, with NULLs where it doesn't.
+    """
+    if first_day is None or second_day is None:
+        days = read_table(spark, data_dir, "daily_scores").select("dt").distinct().orderBy(F.desc("dt")).limit(2).collect()
+        second_day, first_day = days[0]["dt"], days[-1]["dt"]
+    wh = new_warehouse(spark)
+    wh.replace("ratings", read_table(spark, data_dir, "stored_ratings"))
+    runs = []
+    for day, when in ((first_day, "before"), (second_day, "after")):
+        stored = update_suggestions(spark, data_dir, day, export_file, k, wh)
+        rate = F.round("rate", 9)
+        # one row per title: bounded by the catalog of titles
+        place = F.row_number().over(Window.orderBy(rate.desc_nulls_last(), "anime_id"))
+        runs.append(stored.select("anime_id", F.col("rate").alias(f"rate_{when}"), place.alias(f"rank_{when}")).checkpoint())
+    return runs[0].join(runs[1], "anime_id", "full")
+
+
 def neighbour_overlap_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Per exported profile: candidate users, those whose overlap product is 0, and both among the ``k`` kept.
 
