@@ -217,3 +217,21 @@ WHERE path LIKE '/data/landing/title-events/' ||
 
 LANDED_LINES_SQL = """SELECT topic, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS dt, value
 FROM topic_records WHERE topic = 'title-events'"""
+
+SIMILAR_TITLES_SQL = f"""WITH {_RATINGS},
+norms AS (SELECT anime_id, sum(score::DOUBLE * score) AS xx FROM ratings GROUP BY anime_id),
+pairs AS (
+  SELECT a.anime_id, b.anime_id AS similar_id, sum(a.score::DOUBLE * b.score) AS xy, count(*) AS n_common
+  FROM ratings a JOIN ratings b ON a.user_name = b.user_name AND a.anime_id <> b.anime_id
+  GROUP BY a.anime_id, b.anime_id
+),
+scored AS (
+  SELECT p.anime_id, similar_id, round(xy / (sqrt(n.xx) * sqrt(m.xx)), 9) AS similarity, n_common
+  FROM pairs p JOIN norms n ON n.anime_id = p.anime_id JOIN norms m ON m.anime_id = similar_id
+  WHERE n.xx > 0 AND m.xx > 0
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY anime_id ORDER BY similarity DESC, similar_id) AS rank
+  FROM scored WHERE similarity > 0
+)
+SELECT anime_id, rank, similar_id, similarity, n_common FROM ranked WHERE rank <= 15"""
