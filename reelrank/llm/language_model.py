@@ -18,6 +18,8 @@ from reelrank.llm.hashing import BASE, mix, text_slices, word_hashes
 
 #: Characters of the corpus per vocabulary cell; the bits of the smallest and the largest vocabulary.
 CHARS_PER_CELL, LEAST_BITS, MOST_BITS = 512, 16, 23
+#: Cells whose counts are exchanged as one compressed row.
+BLOCK = 1 << 13
 #: Weight, in words, of the single words' shares in those of the pairs.
 SMOOTHING = 4.0
 
@@ -31,17 +33,40 @@ def _cells(data: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.ndarray
     return *((x >> cut).astype(np.int64) for x in (words, before, mix(words ^ (before * BASE)))), at
 
 
-def train(docs: DataFrame, target_col: str, text_col: str = "text") -> np.ndarray:
+def _compressed(counts: np.ndarray) -> bytes:
+    """32-bit counts, all their low bytes first: most of the others are zero."""
+    return pa.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each block's rows, which come sorted by block."""
+    block, total = None, np.zeros(BLOCK)
+    summed = lambda: pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["block", "counts"])
+    for batch in batches:
+        for at, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            if at != block:
+                if block is not None:
+                    yield summed()
+                block, total = at, np.zeros(BLOCK)
+            planes = np.frombuffer(pa.decompress(counts, 4 * BLOCK, "zstd", asbytes=True), np.uint8)
+            total += np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
+    if block is not None:
+        yield summed()
+
+
+def train(docs: DataFrame, target_col: str, text_col: str = "text", chars: int | None = None) -> np.ndarray:
     """Counts [target or background, words or pairs before them or pairs, cell]; the background is every document.
 
     The vocabulary grows with the corpus up to 2**MOST_BITS cells, which bounds what is broadcast.
+    `chars` is the length of all texts; without it they are read once more to measure it.
     """
     rows = docs.select(F.coalesce(F.col(target_col).cast("boolean"), F.lit(False)), F.col(text_col).cast("string"))
-    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    if chars is None:
+        chars = text_length(docs, text_col)
     bits = min(max(int(chars // CHARS_PER_CELL).bit_length(), LEAST_BITS), MOST_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 3, 1 << bits), np.int64)
+        total = np.zeros((2, 3, 1 << bits), np.uint32)
         for batch in batches:
             wanted = batch.column(0).to_numpy(zero_copy_only=False)
             for first, end, data, offsets in text_slices(batch.column(1)):
@@ -50,18 +75,25 @@ def train(docs: DataFrame, target_col: str, text_col: str = "text") -> np.ndarra
                 for kind, cell in enumerate(cells):
                     np.add.at(total[0, kind], cell[own], 1)
                     np.add.at(total[1, kind], cell, 1)
-        flat = total.ravel()
-        cell = np.flatnonzero(flat)
-        for i in range(0, len(cell), 100_000):
-            part = cell[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(flat[part])], ["cell", "n"])
-
-    counts = np.zeros(2 * 3 << bits, np.float32)
-    sums = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts[sums.column("cell").to_numpy()] = sums.column("n").to_numpy()
+        blocks = total.reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        for i in range(0, len(used), 256):
+            part = used[i : i + 256]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array([_compressed(blocks[b]) for b in part], pa.binary())], ["block", "counts"])
+
+    counts = np.zeros(((2 * 3 << bits) // BLOCK, BLOCK), np.float32)
+    parts = rows.mapInArrow(count, "block long, counts binary").repartition("block").sortWithinPartitions("block")
+    sums = parts.mapInArrow(_sums, "block long, counts binary").toArrow()
+    for block, values in zip(sums.column("block").to_pylist(), sums.column("counts"), strict=True):
+        counts[block] = np.frombuffer(values.as_buffer(), np.float32)
     return counts.reshape(2, 3, 1 << bits)
 
 
+def text_length(docs: DataFrame, text_col: str = "text") -> int:
+    """The characters of all texts."""
+    return docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+
+
 def losses(counts: np.ndarray, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
     """The loss of each word after the one before it, in nats, under one model's counts."""
     words, firsts, pairs = counts

@@ -78,7 +78,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much better the documents labelled as good predict each document than the whole corpus does."""
     docs = _read(spark, sf_dir, "documents")
     good = _read(spark, sf_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    counts = language_model.train(docs.select("doc_id", "text").join(good, "doc_id", "left"), "good")
+    counts = language_model.train(docs.select("doc_id", "text").join(good, "doc_id", "left"), "good", chars=language_model.text_length(docs))
     return language_model.score(docs, counts).withColumnRenamed("id", "doc_id")
 
 
