@@ -16,6 +16,7 @@ from reelrank.llm.near_duplicates import near_duplicates
 from reelrank.llm.packing import pack
 from reelrank.llm.repeats import remove_repeats
 from reelrank.llm.secrets import scan_secrets, starter_findings
+from reelrank.operators.sizing import broadcast_if_small
 
 #: The languages that a corpus is collected in.
 LANGUAGES = ("de", "en", "es", "fr")
@@ -78,8 +79,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much better the documents labelled as good predict each document than the whole corpus does."""
     docs = _read(spark, sf_dir, "documents")
     good = _read(spark, sf_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    counts = language_model.train(docs.select("doc_id", "text").join(good, "doc_id", "left"), "good", chars=language_model.text_length(docs))
-    return language_model.score(docs, counts).withColumnRenamed("id", "doc_id")
+    return language_model.score_own(docs.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left"), "good").withColumnRenamed("id", "doc_id")
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:

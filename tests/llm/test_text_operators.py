@@ -1,6 +1,8 @@
+import math
 import os
 import random
 import struct
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +127,24 @@ def test_texts_like_the_target_score_lower(spark, rows):
     new = spark.createDataFrame([(1, "blue red green"), (2, "three one two"), (3, None), (4, "")], DOCS)
     got = {r.id: r for r in language_model.score(new, counts).collect()}
     assert got[1].score < got[2].score and got[3].score == got[4].score == 0 and got[3].target_loss is None
+
+
+@pytest.mark.parametrize("common", [4, 1 << 16])
+def test_losses_are_those_of_exact_counts(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    rng = random.Random(5)
+    texts = [[f"w{int(rng.paretovariate(0.5)) % 50000}" for _ in range(300)] for _ in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(t), i % 4 == 0) for i, t in enumerate(texts)], DOCS + ", good boolean")
+    new = [*texts[:20], ["w1", "never", "seen", "w1", "w1"], ["w2"]]
+    scored = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(new)], DOCS)
+    got = {r.id: r for r in language_model.score(scored, language_model.train(docs, "good")).collect()}
+    vocabulary = len({w for t in texts for w in t}) + 1
+    for column, corpus in (("target_loss", texts[::4]), ("background_loss", texts)):
+        words, pairs = Counter(w for t in corpus for w in t), Counter(p for t in corpus for p in zip([None, *t], t, strict=False))
+        firsts = Counter(b for t in corpus for b in [None, *t[:-1]])
+        share = lambda w: 4 * (words[w] + 1) / (words.total() + vocabulary)
+        for i, t in enumerate(new):
+            want = sum(-math.log((pairs[b, w] + share(w)) / (firsts[b] + 4)) for b, w in zip([None, *t], t, strict=False)) / len(t)
+            assert got[i][column] == pytest.approx(want, abs=1e-6)
+    own, again = (sorted(map(tuple, d.collect())) for d in (language_model.score_own(docs, "good"), language_model.score(docs, language_model.train(docs, "good"))))
+    assert own == again and len(own) == len(texts)
