@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: How a byte-level BPE splits text before it merges bytes, and a vocabulary's entry that isn't text.
+#: How a byte-level BPE splits text before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>"}
 
 
 def byte_letters() -> dict[str, int]:
@@ -34,13 +33,15 @@ def byte_letters() -> dict[str, int]:
 def encoding(tokenizer: str) -> tiktoken.Encoding:
     """The encoder for a byte-level BPE file's content.
 
-    Its ids are those of the `tokenizers` library without special tokens: such a vocabulary is in the
-    order of its merges, which is all that tiktoken, several times faster, has to know.
+    Its ids are those of the `tokenizers` library, which adds no tokens here but gives the file's added
+    tokens their own ids where a text holds them. Such a vocabulary is in the order of its merges, which
+    is all that tiktoken, several times faster, has to know besides.
     """
     letters = byte_letters()
     model = Tokenizer.from_str(tokenizer)
-    ranks = {bytes(map(letters.__getitem__, t)): i for t, i in model.get_vocab(with_added_tokens=False).items() if t not in SPECIAL}
-    return tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    added = {t.content: i for i, t in model.get_added_tokens_decoder().items()}
+    ranks = {bytes(map(letters.__getitem__, t)): i for t, i in model.get_vocab(with_added_tokens=False).items() if t not in added}
+    return tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -70,7 +71,7 @@ def pack(
                 batch = whole.slice(at, 500)
                 rows = []
                 for i, text in zip(batch.column(0).to_pylist(), batch.column(1).fill_null("").to_pylist(), strict=True):
-                    ids, start = encoder.encode_to_numpy(text).tobytes() + end, 0
+                    ids, start = encoder.encode_to_numpy(text, allowed_special="all").tobytes() + end, 0
                     for length in piece_lengths(len(ids) // 4, longest):
                         rows.append((i, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, sequence, 0))
                         start, sequence = start + length, sequence + 1

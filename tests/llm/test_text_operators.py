@@ -17,7 +17,7 @@ DOCS = "doc_id long, text string"
 
 
 def test_packing_gives_back_every_token(spark):
-    texts = [None, "", "Hello  world's\n\n 12 é\0 x ", "a " * 3000, "same", "same"]
+    texts = [None, "", "Hello  world's\n\n 12 é\0 x ", "a " * 3000, "same", "same", "one <|endoftext|> two<|endoftext|><|endoftext|>\n<|endoftext>"]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumn("length", F.lit("x"))
     rows = packing.pack(docs, tokenizer_file()).collect()
     model = Tokenizer.from_file(tokenizer_file())
