@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 #: Bytes hashed together, neighbouring hashes of which one is kept (a power of two).
 GRAM, WINDOW = 16, 32
-#: Texts of fewer hashes keep one of every SHORT_WINDOW, which are among those a wider window would keep or more.
+#: Texts of fewer hashes keep one of every SHORT_WINDOW, which include all that a wider window would keep.
 SHORT, SHORT_WINDOW = 512, 4
 #: Rows of the ordered table that one task pairs with their successors.
 ROWS_PER_BLOCK, MOST_BLOCKS = 2000, 4096
@@ -107,8 +107,15 @@ def as_string(kept: Column) -> Column:
     return F.array_join(F.transform(kept, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
 
 
+def comparable(places: Column, text: Column, other: Column) -> Column:
+    """The hashes of a text's kept places, or of those that WINDOW keeps if only the other text is kept at that width."""
+    finer = (_starts(F.octet_length(text)) < SHORT) & (_starts(F.octet_length(other)) >= SHORT)
+    wide = _bound(_bound(_bytes(text), _places), lambda p: _least(p, WINDOW))
+    return hashes(F.when(finer, wide).otherwise(places))
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Shared hashes over all hashes of two fingerprints; two empty ones are alike."""
+    """Shared hashes over all hashes of two fingerprints of one width (see `comparable`); two empty ones are alike."""
     every = F.size(F.array_union(a, b))
     return F.when(every > 0, F.size(F.array_intersect(a, b)) / every).otherwise(1.0)
 

@@ -66,6 +66,19 @@ def test_winnowing_keeps_the_least_hash_of_every_window(spark):
     assert again.a == again.b
 
 
+def test_fingerprints_of_different_widths_are_compared_at_one(spark, monkeypatch):
+    rng = random.Random(3)
+    long = "".join(rng.choice("abcdefgh ") for _ in range(527))
+    texts = [long[:526], long[:300], long[:40], "short", ""]
+    rows = spark.createDataFrame([(t, long) for t in texts], "a string, b string").withColumns({"p": fp.winnowed(F.col("a")), "q": fp.winnowed(F.col("b"))})
+    a, b = fp.comparable(F.col("p"), F.col("a"), F.col("b")), fp.comparable(F.col("q"), F.col("b"), F.col("a"))
+    got = rows.select("a", a.alias("kept"), fp.likeness(a, b).alias("likeness")).collect()
+    assert got[0].likeness > 0.9
+    monkeypatch.setattr(fp, "SHORT", 0)
+    wide = {r.a: r.kept for r in rows.select("a", fp.hashes(fp.winnowed(F.col("a"))).alias("kept")).collect()}
+    assert {r.a: r.kept for r in got} == wide
+
+
 def test_next_rows_in_the_order_of_ids(spark, monkeypatch):
     monkeypatch.setattr(fp, "ROWS_PER_BLOCK", 7)
     ids = random.Random(4).sample(range(-(10**12), 10**12), 60)
