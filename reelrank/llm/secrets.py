@@ -13,12 +13,18 @@ CANDIDATE = r"([A-Za-z0-9+/_-]{16,}={0,2})"
 #: Words that name a credential, and words that name other long identifiers.
 CREDENTIAL = r"(?i)token|secret|passw|pwd|api.?key|auth|credential|private|access|bearer"
 IDENTIFIER = r"(?i)sha|md5|hash|commit|revision|uuid|guid|digest|checksum|card|order|isbn|etag"
+#: A value assigned to a name with such a word, of any length and signs; in quotes also with spaces.
+ASSIGNED = r"""(?i)(?:token|secret|passw|passphrase|pwd|api.?key|auth|credential|private.?key|access.?key)[\w.-]{0,40}["'`\]]{0,2}\s{0,3}(?:=>|:=|=|:)\s{0,3}(?:"[^"\n]{1,200}|'[^'\n]{1,200}|`[^`\n]{1,200}|[^\s"'`,;]{1,200})"""
+#: What stands before the value in such an assignment.
+NAME = r"""^[^=:]*(?:=>|:=|=|:)\s*["'`]?"""
+#: Values that stand for another one or for none.
+REFERENCE = r"(?i)^(?:[$<{(%*\[]|none|null|nil|true|false|required|optional|string|str$|undefined|x+$)|[(\[{]"
 #: Words of which readable identifiers are made.
 DICTIONARY = r"(?i)access|account|api|auth|config|data|default|demo|dummy|example|file|image|index|key|name|page|password|sample|secret|test|token|user|value|version|your"
 #: Paths under which credentials are mostly made up.
 PRACTICE = r"(?i)test|example|sample|fixture|mock|docs?/"
 
-FEATURES = ("length", "runs", "digits", "capitals", "distinct", "dictionary", "practice", "credential", "identifier", "assigned")
+FEATURES = ("length", "runs", "digits", "capitals", "distinct", "dictionary", "practice", "credential", "identifier", "assigned", "quoted", "reference")
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -37,17 +43,20 @@ def with_features(findings: DataFrame) -> DataFrame:
         "credential": around.rlike(CREDENTIAL),
         "identifier": around.rlike(IDENTIFIER),
         "assigned": F.coalesce(F.col("before"), F.lit("")).rlike(r"[=:]\s*[\"'`]?$"),
+        "quoted": F.coalesce(F.col("before"), F.lit("")).rlike(r"[\"'`]$"),
+        "reference": c.rlike(REFERENCE),
     }
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         findings.withColumns({k: v.cast("double") for k, v in columns.items()})
     )
 
 
-def starter_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
+def starter_findings(spark: SparkSession, n: int = 8000) -> DataFrame:
     """Labelled findings (path, before, candidate, after, label) to begin with, made by rule.
 
-    Credentials are random strings in the usual encodings next to a word that names them. The others
-    are digests, numbers, readable names, and placeholders, or random strings in practice files.
+    Credentials are random strings in the usual encodings, passwords, short keys and passphrases next to
+    a word that names them. The others are digests, numbers, readable names, references, prose and
+    placeholders, or random strings in practice files.
     """
     i, bits = F.col("id"), F.sha2(F.col("id").cast("string"), 256)
     pick = lambda values, salt: F.element_at(F.array(*map(F.lit, values)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(values))) + 1).cast("int"))
@@ -58,7 +67,18 @@ def starter_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
     plain = pick(["see ", "the ", "", "of ", "url = ", "file: "], 3)
     number = F.substring(F.translate(bits, "abcdef", "012345"), 1, 16)
     name = F.concat(pick(["example_user_", "default-config-", "sample_data_", "test_image_version_"], 4), pick(["file_name", "page_index", "account_key"], 5), i % 100)
+    plain_words = ["maple", "Harbor", "violet", "tundra", "Copper", "lantern", "orbit", "Walnut"]
+    word = lambda salt: pick(plain_words, salt)
+    password = F.concat(word(6), pick(["&", "!", "#", "", "_", "$"], 7), i % 997)
+    short_key = F.substring(F.regexp_replace(encoded, "[+/]", "x"), 1, 8 + (i / 16 % 8).cast("int"))
+    phrase = F.concat_ws(" ", word(8), word(9), word(10), word(11))
+    quoted = pick(["password=\"", "pwd = '", "passphrase: \"", "api_key = \"", "secret='"], 12)
+    bare = pick(["password: ", "token: ", "auth: ", "secret: "], 13)
+    prose = pick(["the", "is", "a", "required", "see", "when", "must", "this"], 14)
+    reference = pick(["${PASSWORD}", "<password>", "os.environ[", "None", "null", "getpass()", "{{ secret }}", "****"], 15)
     kinds = [
+        (quoted, password, "src/main.conf", 1), (F.regexp_replace(quoted, "[\"']$", ""), password, "", 1), (quoted, short_key, "app/settings", 1), (quoted, phrase, "", 1),
+        (bare, prose, "", 0), (quoted, reference, "src/main.conf", 0), (bare, reference, "", 0), (quoted, password, "tests/fixtures/keys", 0),
         (named, random, "src/main.conf", 1), (named, random, "app/settings", 1), (named, random, "", 1), (other, random, "src/build.lock", 0),
         (plain, number, "", 0), (F.when(i % 2 == 0, plain).otherwise(named), name, "src/main.conf", 0), (named, random, "tests/fixtures/keys", 0), (other, number, "", 0),
     ]
@@ -72,17 +92,34 @@ def train(findings: DataFrame, trees: int = 20, depth: int = 6, seed: int = 7) -
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source") -> DataFrame:
-    """(id, path, word_no, before, candidate, after): long random-looking words and the words around them."""
+    """(id, path, word_no, before, candidate, after): long random-looking words, values assigned to names of credentials, and the words around them."""
     words = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), r"\s+")
     path = F.lit(None) if path_col is None else F.col(path_col)
     rows = docs.select(F.col(id_col).alias("id"), path.cast("string").alias("path"), words.alias("words"))
     at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (F.length(F.get("words", i)) >= 16) & F.get("words", i).rlike(CANDIDATE) & F.get("words", i).rlike("[0-9]"))
     word = F.get("words", F.col("word_no"))
     parts = F.filter(F.regexp_extract_all(word, F.lit(CANDIDATE)), lambda c: c.rlike("[0-9]"))
-    rows = rows.select("*", F.explode(at).alias("word_no")).select("*", F.explode(F.array_distinct(parts)).alias("candidate"))
+    long = F.transform(parts, lambda c: F.struct(c.alias("candidate"), F.split_part(word, c, F.lit(1)).alias("inside")))
     near = lambda step: F.coalesce(F.get("words", F.col("word_no") + step), F.lit(""))
-    inside = F.split_part(word, F.col("candidate"), F.lit(1))
-    return rows.select("id", "path", "word_no", F.concat_ws(" ", near(-2), near(-1), inside).alias("before"), "candidate", near(1).alias("after"))
+    found = rows.select("*", F.explode(at).alias("word_no")).select("*", F.explode(F.array_distinct(long)).alias("c"))
+    text = F.col(text_col).cast("string")
+    values = docs.where(text.rlike(ASSIGNED)).select(F.col(id_col).alias("id"), path.cast("string").alias("path"), words.alias("words"), text.alias("text"))
+    values = values.select("*", F.explode(_places(F.col("text"))).alias("m")).withColumn("candidate", F.regexp_replace("m.match", NAME, ""))
+    values = values.where((F.col("candidate") != "") & ~(F.col("candidate").rlike(f"^{CANDIDATE}$") & F.col("candidate").rlike("[0-9]")))
+    start = F.col("m.at") + F.length("m.match") - F.length("candidate")
+    ahead = F.substring(F.col("text"), F.lit(1), start - 1)
+    values = values.select("id", "path", "words", (F.size(F.split(ahead, r"\s+")) - 1).alias("word_no"), F.struct("candidate", F.regexp_extract(ahead, r"(\S*)$", 1).alias("inside")).alias("c"))
+    return found.unionByName(values).select(
+        "id", "path", "word_no", F.concat_ws(" ", near(-2), near(-1), "c.inside").alias("before"), "c.candidate", near(1).alias("after")
+    )
+
+
+def _places(text: Column) -> Column:
+    """Every assignment to a name of a credential as (match, at), its text and its 1-based place."""
+    kind = "array<struct<match:string,at:int>>"
+    end = lambda found: F.when(F.size(found) > 0, F.element_at(found, -1)["at"] + F.length(F.element_at(found, -1)["match"])).otherwise(1)
+    add = lambda found, m: F.concat(found, F.array(F.struct(m.alias("match"), F.call_function("locate", m, text, end(found)).alias("at")))).cast(kind)
+    return F.aggregate(F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(0)), F.array().cast(kind), add)
 
 
 def scan_secrets(
@@ -100,9 +137,14 @@ def scan_secrets(
 
 
 def redact(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
-    """The documents with each found secret replaced by the mark; all columns stay as they are otherwise."""
+    """The documents with each found secret replaced by the mark; all columns stay as they are otherwise.
+
+    Secrets of fewer than 16 characters are replaced where they aren't part of a longer word.
+    """
     own = found.where("secret").groupBy(F.col("id").alias("_id")).agg(F.collect_set("candidate").alias("_secrets"))
     longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(longest_first, F.col(text_col), lambda text, s: F.replace(text, s, F.lit(mark)))
+    whole = lambda s: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), s, F.lit(r"\E(?![\p{L}\p{N}])"))
+    replaced = lambda text, s: F.when(F.length(s) < 16, F.regexp_replace(text, whole(s), F.lit(mark))).otherwise(F.replace(text, s, F.lit(mark)))
+    clean = F.aggregate(longest_first, F.col(text_col), replaced)
     joined = docs.join(own, docs[id_col] == own["_id"], "left")
     return joined.withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean)).select(*docs.columns)

@@ -105,6 +105,16 @@ def test_secrets_are_told_from_other_long_words(spark):
     assert [r.text for r in secrets.redact(docs, found).sort("doc_id").collect()] == ['set token = "[secret]" here', *texts[1:]]
 
 
+def test_assigned_passwords_and_passphrases_are_secrets(spark):
+    # made-up credentials and look-alikes
+    texts = ['login password="Tr0ub4dor&3" now', "api_key = 'k3Xp9TqZ' end", 'passphrase: "correct horse battery staple" end', "The password: is required", "password = ${PASSWORD}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumn("source", F.lit("web"))
+    found = secrets.scan_secrets(docs, secrets.train(secrets.starter_findings(spark)))
+    assert {(r.id, r.word_no, r.candidate) for r in found.where("secret").collect()} == {(0, 1, "Tr0ub4dor&3"), (1, 2, "k3Xp9TqZ"), (2, 1, "correct horse battery staple")}
+    want = ['login password="[secret]" now', "api_key = '[secret]' end", 'passphrase: "[secret]" end', *texts[3:]]
+    assert [r.text for r in secrets.redact(docs, found).sort("doc_id").collect()] == want
+
+
 def test_languages_fall_back_on_the_surroundings(spark):
     text = {"en": "the house and the garden with those things ", "de": "das haus und der garten mit diesen dingen "}
     rows = [(i, text["en" if i % 2 else "de"] * 5, "en" if i % 2 else "de", "en.org" if i % 2 else "de.org") for i in range(40)]
