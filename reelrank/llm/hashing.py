@@ -57,8 +57,8 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased (A-Z) words, the words' offsets by text, and each word's first byte."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words, lower-cased (A-Z) if folded, the words' offsets by text, and each word's first byte."""
     solid = ~_SPACE[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
@@ -67,7 +67,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), starts
-    letters = _LOWER[data[solid]]
+    letters = _LOWER[data[solid]] if fold else data[solid]
     at = (np.cumsum(solid) - 1)[starts]
     length = np.diff(np.append(at, len(letters)))
     place = np.arange(len(letters)) - np.repeat(at, length)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import language_model, quality, secrets
+from reelrank.llm.alignment import align_tokens
 from reelrank.llm.decontamination import contaminated
+from reelrank.llm.filter_audit import audit_filters
 from reelrank.llm.fingerprints import as_string, comparable, hashes, likeness, rewinnowed, winnowed, with_next
 from reelrank.llm.language import identify, page_records, train_text_model
 from reelrank.llm.licences import scan_licences
@@ -16,6 +18,7 @@ from reelrank.llm.near_duplicates import near_duplicates
 from reelrank.llm.packing import pack
 from reelrank.llm.repeats import remove_repeats
 from reelrank.llm.secrets import scan_secrets, starter_findings
+from reelrank.llm.simhash import simhash_groups
 from reelrank.operators.sizing import broadcast_if_small
 
 #: The languages that a corpus is collected in.
@@ -109,3 +112,20 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every candidate for a credential in the documents, judged by the forest; secrets are returned as digests."""
     found = scan_secrets(_read(spark, sf_dir, "documents"), secrets.train(starter_findings(spark)))
     return found.select(F.col("id").alias("doc_id"), "word_no", F.sha2("candidate", 256).alias("candidate_sha256"), "probability", "secret")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes from every language's documents, in all orders of the filters."""
+    return audit_filters(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer stand for each other in every document."""
+    found = align_tokens(_read(spark, sf_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def similar_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint of three-word runs, and its group of fingerprints two bits apart or less."""
+    found = simhash_groups(_read(spark, sf_dir, "documents"), words=3, radius=2)
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
