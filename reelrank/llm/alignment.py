@@ -11,7 +11,6 @@ all links are known to every task; the links of the others are joined with their
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +26,8 @@ from reelrank.session import work_dir
 
 #: Windows, and tokens in them, that a task remembers before it starts anew.
 WINDOWS, WINDOW_TOKENS = 1 << 17, 1 << 20
+#: Links of a group above which its repeated tokens are counted before they are paired.
+LARGE_GROUP = 256
 #: A pair is common if it is at least one of so many of all documents' pairs; this bounds how many are.
 COMMON = 1 << 20
 #: Pairs that are counted before they are exchanged.
@@ -45,6 +46,8 @@ class _Aligner:
         model = self.second
         self.bytes_b = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
         self.lengths = [np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b)]
+        names = [[f"{i}{sign}" for i in range(len(tokens)) for sign in signs] for tokens, signs in ((self.bytes_a, ",|"), (self.bytes_b, ",;"))]
+        self.names, self.names_b = np.array(names[0] + names[1], object), len(names[0])
         self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (self.bytes_a, self.bytes_b)]
         self.forget()
 
@@ -73,32 +76,51 @@ class _Aligner:
         a_ids, b_ids, places, out = a.tobytes(), b.tobytes(), self.places, []
         for k in range(len(cuts_a) - 1):
             key = (a_ids[cuts_a[k] : cuts_a[k + 1]], b_ids[cuts_b[k] : cuts_b[k + 1]])
-            place = places.get(key)
-            out.append(self._align(key) if place is None else place)
+            out.append(places.get(key, key))
+        if new := dict.fromkeys(w for w in out if isinstance(w, tuple)):
+            self._align(list(new))
+            out = [places[w] if isinstance(w, tuple) else w for w in out]
         return out
 
-    def _align(self, key: tuple[bytes, bytes]) -> int:
-        """Cuts a window into groups at the bytes where both tokenizers end a token."""
-        a, b = (np.frombuffer(ids, np.int32) for ids in key)
-        ends = [np.cumsum(lengths[ids]) for ids, lengths in zip((a, b), self.lengths, strict=True)]
-        _, i, j = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        a, b, text, links, pairs = a.tolist(), b.tolist(), [], 0, Counter()
-        for a0, a1, b0, b1 in zip([0, *(i[:-1] + 1)], i + 1, [0, *(j[:-1] + 1)], j + 1, strict=True):
-            own, other = a[a0:a1], b[b0:b1]
-            text.append(",".join(map(str, own)) + "|" + ",".join(map(str, other)))
-            links += len(own) * len(other)
-            other = Counter(other)
-            for x, n in Counter(own).items():
-                for y, m in other.items():
-                    pairs[x << 32 | y] += n * m
-        self.places[key] = place = len(self.groups)
-        self.groups.append(len(i))
-        self.links.append(links)
-        self.texts.append(";".join(text))
-        self.pairs.append(np.fromiter(pairs, np.uint64, len(pairs)).tobytes())
-        self.times.append(np.fromiter(pairs.values(), np.int64, len(pairs)).tobytes())
+    def _align(self, keys: list[tuple[bytes, bytes]]) -> None:
+        """Cuts new windows into groups at the bytes where both tokenizers end a token."""
+        a, b = (np.frombuffer(b"".join(ids), np.int32) for ids in zip(*keys, strict=True))
+        cuts_a, cuts_b = (np.append(0, np.cumsum([len(ids) // 4 for ids in own])) for own in zip(*keys, strict=True))
+        ends_a, ends_b = (np.cumsum(lengths[ids]) for ids, lengths in zip((a, b), self.lengths, strict=True))
+        shared, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        first_a, first_b = (np.append(0, last + 1) for last in (last_a, last_b))
+        sizes_a, sizes_b = np.diff(first_a), np.diff(first_b)
+        # each token is written with the sign that follows it
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + first_b[group_a]] = 2 * a + (np.arange(len(a)) == last_a[group_a])
+        written[np.arange(len(b)) + first_a[group_b + 1]] = self.names_b + 2 * b + (np.arange(len(b)) == last_b[group_b])
+        names, cuts = self.names[written].tolist(), (cuts_a + cuts_b).tolist()
+        links = np.append(0, np.cumsum(sizes_a * sizes_b))
+        groups = np.append(0, group_a[cuts_a[1:] - 1] + 1)
+        large = np.flatnonzero(sizes_a * sizes_b > LARGE_GROUP)
+        times = sizes_b[group_a]
+        times[np.isin(group_a, large)] = 0
+        ends = np.append(0, np.cumsum(times))
+        other = b[np.arange(ends[-1]) - np.repeat(ends[:-1] - first_b[group_a], times)]
+        pairs = (np.repeat(a.astype(np.uint64), times) << np.uint64(32) | other.astype(np.uint64)).tobytes()
+        bounds = (8 * ends[cuts_a]).tolist()
+        extra = {}
+        for g in large.tolist():
+            (x, n), (y, m) = (np.unique(ids[first[g] : first[g + 1]], return_counts=True) for ids, first in ((a, first_a), (b, first_b)))
+            found = extra.setdefault(int(np.searchsorted(groups, g, "right")) - 1, [b"", b""])
+            found[0] += (x.astype(np.uint64)[:, None] << np.uint64(32) | y.astype(np.uint64)).tobytes()
+            found[1] += np.outer(n, m).astype(np.int64).tobytes()
+        once, place = np.ones(int(np.diff(ends[cuts_a]).max()), np.int64).tobytes(), len(self.groups)
+        self.places.update(zip(keys, range(place, place + len(keys)), strict=True))
+        self.groups += np.diff(groups).tolist()
+        self.links += np.diff(links[groups]).tolist()
+        for k in range(len(keys)):
+            more = extra.get(k, (b"", b""))
+            self.texts.append("".join(names[cuts[k] : cuts[k + 1]]))
+            self.pairs.append(pairs[bounds[k] : bounds[k + 1]] + more[0])
+            self.times.append(once[: bounds[k + 1] - bounds[k]] + more[1])
         self.tokens += len(a) + len(b)
-        return place
 
     def linked(self, windows: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's windows, sorted, and how often each is linked."""
@@ -146,7 +168,7 @@ def _aligned(byte_bpe: str, pieces: bytes):
                         rows.append((row, i, 0, 0, 0, 0, "", b"", b""))
                     else:
                         windows = aligner.windows(*ids)
-                        groups = ";".join(map(aligner.texts.__getitem__, windows))
+                        groups = "".join(map(aligner.texts.__getitem__, windows))[:-1]
                         sums = (sum(map(c.__getitem__, windows)) for c in (aligner.groups, aligner.links))
                         pairs = map(_columnwise, aligner.linked(windows))
                         rows.append((row, i, *map(len, ids), *sums, hashlib.sha256(groups.encode()).hexdigest(), *pairs))
