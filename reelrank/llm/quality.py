@@ -58,18 +58,25 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-9)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label", most: int = LABELLED) -> Model:
-    """The model of labelled texts (label 0 or 1); of more than `most`, those with the least text hashes.
-
-    Null labels are left out; null texts are empty. Without any label every score is 0.5.
+def train(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "label", most: int = LABELLED
+) -> Model:
+    """The model of the documents with a label (0 or 1) in (id, label); of more than `most`, those with the least id hashes.
+
+    The ids are chosen from the labels alone and sent to where the texts are read, so no text is
+    exchanged. Null labels and ids are left out; of an id's labels the highest counts. Null texts are
+    empty. Without any label every score is 0.5.
     """
-    rows = labelled.where(F.col(label_col).isNotNull()).select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"))
+    label = F.col(label_col).cast("int")
+    chosen = labels.where(label.isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label).alias("label"))
+    chosen = F.broadcast(chosen.orderBy(F.xxhash64("id"), "id").limit(most))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in terms(batch.column(0))], pa.binary()), batch.column(1)], ["terms", "label"])
 
-    chosen = rows.orderBy(F.xxhash64("text"), "label").limit(most).mapInArrow(described, "terms binary, label int").toArrow()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(chosen, "id").select("text", "label")
+    chosen = texts.mapInArrow(described, "terms binary, label int").toArrow()
     labels = chosen.column("label").to_numpy().astype(np.float32)
     table = np.frombuffer(b"".join(chosen.column("terms").to_pylist()), np.float32).reshape(-1, CELLS + LAGS)
     weights = np.log((len(table) + 1) / ((table > 0).sum(axis=0) + 1)).astype(np.float32) + 1

@@ -48,7 +48,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte passages that occur more than once."""
     kept = remove_repeats(_read(spark, sf_dir, "documents"))
-    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))  # a removed run may cut a character
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,8 +74,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is of good quality, learnt from three quarters of the labelled ones."""
     docs = _read(spark, sf_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labelled = _read(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label")).join(docs, "doc_id")
-    found = quality.score(docs, quality.train(labelled)).withColumnRenamed("id", "doc_id")
+    labels = _read(spark, sf_dir, "labels").where(~held_out)
+    found = quality.score(docs, quality.train(docs, labels, label_col="quality")).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -134,13 +134,16 @@ def test_page_records(spark):
 
 def test_quality_of_held_out_texts(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
-    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").join(labels, "doc_id").withColumn("label", F.col("quality"))
-    model = quality.train(docs.where("doc_id % 3 > 0"))
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = quality.train(docs, labels.where("doc_id % 3 > 0"), label_col="quality")
     got = quality.score(docs.where("doc_id % 3 = 0"), model).join(labels.withColumnRenamed("doc_id", "id"), "id").collect()
     good, bad = ([r.score for r in got if r.quality == q] for q in (1, 0))
     assert sum(a > b for a in good for b in bad) >= 0.95 * len(good) * len(bad)
     odd = quality.score(spark.createDataFrame([(1, None), (2, "")], DOCS), model).collect()
     assert all(0 <= r.score <= 1 for r in odd)
+    assert quality.score(docs.limit(0), model).count() == 0
+    unlabelled = quality.train(docs, labels.select("doc_id", F.lit(None).alias("quality")), label_col="quality")
+    assert {r.score for r in quality.score(docs, unlabelled).collect()} == {0.5}
 
 
 @pytest.mark.parametrize("rows", [1, 50])
