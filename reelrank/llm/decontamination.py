@@ -61,6 +61,11 @@ class _Items:
         for i, n in enumerate(lengths):
             for table, key in zip(self.tables[n] if n >= k else (), self.blocks(self.fingerprints[i]), strict=False):
                 table[key].append(i)
+        #: items of fewer than k words: the hash of the whole sequence, by length
+        self.short = defaultdict(lambda: defaultdict(list))
+        for i, n in enumerate(lengths):
+            if 0 < n < k:
+                self.short[n][int(self.shingles[i][0])].append(i)
         self.all = np.unique(np.concatenate([s for s, n in zip(self.shingles, lengths, strict=True) if n >= k] or [np.zeros(0, np.uint64)]))
 
     @staticmethod
@@ -68,6 +73,18 @@ class _Items:
         value = int(fingerprint)
         return [value >> int(a) & (1 << int(b - a)) - 1 for a, b in zip(_EDGES, _EDGES[1:], strict=False)]
 
+    def copies(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, words) for the first exact copy of each short item in each text."""
+        for n, items in self.short.items():
+            hashes, cuts = shingle_hashes(words, at, n)
+            places = np.flatnonzero(np.isin(hashes, np.fromiter(items, np.uint64, len(items))))
+            texts, seen = np.searchsorted(cuts, places, "right") - 1, set()
+            for place, text in zip(places.tolist(), texts.tolist(), strict=True):
+                for i in items[int(hashes[place])]:
+                    if (text, i) not in seen:
+                        seen.add((text, i))
+                        yield text, i, place - int(cuts[text]), n
+
     def search(self, words: np.ndarray, hashes: np.ndarray, hits: np.ndarray, least: float) -> dict[int, tuple[float, int, int]]:
         """For each item found in a text its best (similarity, -first word, words)."""
         found: dict[int, tuple[float, int, int]] = {}
@@ -101,8 +118,7 @@ def contaminated(
     """(id, item_id, similarity, first_word, n_words): the best window of each item in each document that holds it.
 
     A window holds an item if the weighted similarity of their `words`-word shingles is `least` or
-    more. Items of fewer words are too short to tell and are never found; nor is anything in null or
-    empty texts. Repeated rows are searched one by one. Other columns are ignored.
+    more; items of fewer words are found as exact copies only. Nothing is found in null or empty texts. Repeated rows are searched one by one. Other columns are ignored.
     """
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text")).where("text is not null")
     passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
@@ -125,6 +141,7 @@ def _search(items: pa.Table, k: int, least: float):
             for first, _, data, offsets in text_slices(batch.column(1)):
                 words, at, _ = word_hashes(data, offsets)
                 hashes, cuts = shingle_hashes(words, at, k)
+                rows += [(ids[first + i], table.ids[item], 1.0, start, n) for i, item, start, n in table.copies(words, at)]
                 hits = np.flatnonzero(filter_[hashes >> np.uint64(42)])
                 hits = hits[np.isin(hashes[hits], table.all)]
                 for i in np.unique(np.searchsorted(cuts, hits, "right") - 1).tolist():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from reelrank.llm.repeats import remove_repeats
 from reelrank.llm.secrets import scan_secrets, starter_findings
 from reelrank.llm.simhash import simhash_groups
 from reelrank.operators.sizing import broadcast_if_small
+from reelrank.session import work_dir
 
 #: The languages that a corpus is collected in.
 LANGUAGES = ("de", "en", "es", "fr")
@@ -109,9 +111,29 @@ def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scan_licences(_read(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
 
 
+def secret_model(spark: SparkSession, sf_dir: str) -> secrets.SecretModel:
+    """The secret scan learned from every finding that people judged, and from the starter examples."""
+    findings = _read(spark, sf_dir, "secret_findings").select("path", "before", "candidate", "after", F.col("verdict").cast("int").alias("label"))
+    return secrets.train(findings.where("label is not null").unionByName(starter_findings(spark)))
+
+
+def labelled_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every finding with people's verdict and that of a secret scan which hasn't learned from its candidate.
+
+    Logs precision and recall over the judged findings, and stores a scan learned from all of them.
+    """
+    found = _read(spark, sf_dir, "secret_findings").withColumn("label", F.col("verdict").cast("int"))
+    found = secrets.judge_apart(found).withColumn("flagged", F.col("probability") >= 0.5).checkpoint()
+    right, flagged, real = found.where("verdict is not null").select(*(F.count_if(c) for c in (F.expr("verdict and flagged"), F.col("flagged"), F.col("verdict")))).first()
+    path = work_dir(spark, "secret-scan")
+    logging.getLogger(__name__).warning("precision %.3f, recall %.3f on unseen candidates; scan stored in %s", right / max(flagged, 1), right / max(real, 1), path)
+    secrets.save_model(spark, secret_model(spark, sf_dir), path)
+    return found.select("finding_id", "verdict", F.col("probability").alias("p_secret"), "flagged")
+
+
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every candidate for a credential in the documents, judged by the forest; secrets are returned as digests."""
-    found = scan_secrets(_read(spark, sf_dir, "documents"), secrets.train(starter_findings(spark)))
+    found = scan_secrets(_read(spark, sf_dir, "documents"), secret_model(spark, sf_dir))
     return found.select(F.col("id").alias("doc_id"), "word_no", F.sha2("candidate", 256).alias("candidate_sha256"), "probability", "secret")
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from string import ascii_uppercase, digits
+from typing import NamedTuple
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,10 +17,10 @@ CANDIDATE = r"([A-Za-z0-9+/_-]{16,}={0,2})"
 #: Words that name a credential, and words that name other long identifiers.
 CREDENTIAL = r"(?i)token|secret|passw|pwd|api.?key|auth|credential|private|access|bearer"
 IDENTIFIER = r"(?i)sha|md5|hash|commit|revision|uuid|guid|digest|checksum|card|order|isbn|etag"
-#: A value assigned to a name with such a word, of any length and signs; in quotes also with spaces.
-ASSIGNED = r"""(?i)(?:token|secret|passw|passphrase|pwd|api.?key|auth|credential|private.?key|access.?key)[\w.-]{0,40}["'`\]]{0,2}\s{0,3}(?:=>|:=|=|:)\s{0,3}(?:"[^"\n]{1,200}|'[^'\n]{1,200}|`[^`\n]{1,200}|[^\s"'`,;]{1,200})"""
-#: What stands before the value in such an assignment.
-NAME = r"""^[^=:]*(?:=>|:=|=|:)\s*["'`]?"""
+#: A value assigned to a name with such a word, of any length and signs, in quotes also with spaces; or a password in an address.
+ASSIGNED = r"""(?i)(?:://[^\s/:@]*:[^\s/@]++(?=@)|(?:token|secret|passw|passphrase|pwd|api.?key|auth|credential|private.?key|access.?key)[\w.-]{0,40}["'`\]]{0,2}\s{0,3}(?:=>|:=|=|:)\s{0,3}(?:"[^"\n]++(?=")|'[^'\n]++(?=')|`[^`\n]++(?=`)|["'`]?[^\s"'`,;]++))"""
+#: What stands before the value in such an assignment or address.
+NAME = r"""^(?:://[^:]*:|[^=:]*(?:=>|:=|=|:)\s*["'`]?)"""
 #: Values that stand for another one or for none.
 REFERENCE = r"(?i)^(?:[$<{(%*\[]|none|null|nil|true|false|required|optional|string|str$|undefined|x+$)|[(\[{]"
 #: Words of which readable identifiers are made.
@@ -24,13 +28,56 @@ DICTIONARY = r"(?i)access|account|api|auth|config|data|default|demo|dummy|exampl
 #: Paths under which credentials are mostly made up.
 PRACTICE = r"(?i)test|example|sample|fixture|mock|docs?/"
 
-FEATURES = ("length", "runs", "digits", "capitals", "distinct", "dictionary", "practice", "credential", "identifier", "assigned", "quoted", "reference")
+#: Values that people write until they have a real one, and code that fetches the value.
+PLACEHOLDER = r"(?i)^(?:change.?me|todo|tbd|fixme|your[-_ ]|dummy|example|sample|placeholder|redacted|\*+$|x+$|\.+$)|[-_]here$"
+FETCHED = r"\)\s*;?$|^(?:process\.env|os\.|env\.)"
+
+#: Names of other long encoded values.
+CONTENT = r"(?i)image|icon|font|thumbnail|avatar|payload|blob|data"
+
+#: Characters whose transitions are told apart: each small letter, capitals (A), digits (0) and others.
+LETTERS = "abcdefghijklmnopqrstuvwxyzA0"
+CLASSES = len(LETTERS) + 1
+#: Findings of each pair of characters that credentials and others are taken to have besides their own.
+PRIOR = 5
+
+FEATURES = (
+    "length", "runs", "digits", "capitals", "distinct", "dictionary", "practice", "credential", "identifier", "assigned", "quoted", "reference",
+    "transitions", "words", "placeholder", "fetched", "hex", "uuid", "public", "content", "address",
+)
+
+
+class SecretModel(NamedTuple):
+    """How much more often each character follows another in credentials (a logarithm), and the forest."""
+
+    transitions: list[float]
+    forest: RandomForestClassificationModel
+
+
+def _steps(candidate: Column) -> Column:
+    """The number of each pair of neighbouring characters' classes."""
+    grouped = F.translate(candidate, ascii_uppercase + digits, "A" * 26 + "0" * 10)
+    kinds = F.transform(F.split(grouped, ""), lambda c: F.when(c == "", CLASSES - 1).otherwise(F.pmod(F.instr(F.lit(LETTERS), c) - 1, F.lit(CLASSES))))
+    pairs = lambda k: F.zip_with(F.slice(k, F.lit(1), F.size(k) - 1), F.slice(k, F.lit(2), F.size(k) - 1), lambda a, b: a * CLASSES + b)
+    return F.transform(F.array(kinds), lambda k: F.when(F.size(k) > 1, pairs(k)).otherwise(F.array().cast("array<int>")))[0]
+
+
+def learn_transitions(findings: DataFrame) -> list[float]:
+    """The logarithm of how much likelier each pair of characters is in credentials (label 1) than in others."""
+    steps = findings.select("label", F.explode(_steps(F.col("candidate"))).alias("step"))
+    counts = {(r.label, r.step): r["count"] for r in steps.groupBy("label", "step").count().collect()}
+    size = CLASSES * CLASSES
+    totals = [sum(n for (y, _), n in counts.items() if y == label) + PRIOR * size for label in (0, 1)]
+    return [math.log((counts.get((1, i), 0) + PRIOR) / totals[1] / (counts.get((0, i), 0) + PRIOR) * totals[0]) for i in range(size)]
 
 
-def with_features(findings: DataFrame) -> DataFrame:
+def with_features(findings: DataFrame, transitions: list[float]) -> DataFrame:
     """Adds the forest's features to findings (path, before, candidate, after)."""
-    c, n = F.col("candidate"), F.length("candidate")
-    around = F.concat_ws(" ", "before", "after")
+    c, n = F.col("candidate"), F.greatest(F.length("candidate"), F.lit(1))
+    line = lambda column, place: F.coalesce(F.element_at(F.split(column, "\n"), place), F.lit(""))
+    around = F.concat_ws(" ", line("before", -1), line("after", 1))
+    likelier = F.array(*map(F.lit, transitions))
+    followed = F.aggregate(_steps(c), F.lit(0.0), lambda total, step: total + F.get(likelier, step))
     share = lambda pattern: (n - F.length(F.regexp_replace(c, pattern, ""))) / n
     columns = {
         "length": n,
@@ -45,6 +92,15 @@ def with_features(findings: DataFrame) -> DataFrame:
         "assigned": F.coalesce(F.col("before"), F.lit("")).rlike(r"[=:]\s*[\"'`]?$"),
         "quoted": F.coalesce(F.col("before"), F.lit("")).rlike(r"[\"'`]$"),
         "reference": c.rlike(REFERENCE),
+        "transitions": followed / n,
+        "words": F.size(F.split(F.trim(c), r"\s+")),
+        "placeholder": c.rlike(PLACEHOLDER),
+        "fetched": c.rlike(FETCHED),
+        "hex": c.rlike("^[0-9a-fA-F]+$"),
+        "uuid": c.rlike("^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"),
+        "public": around.rlike("(?i)public"),
+        "content": line("before", -1).rlike(CONTENT),
+        "address": F.coalesce(F.col("before"), F.lit("")).rlike(r"://[^\s/@]*:$"),
     }
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         findings.withColumns({k: v.cast("double") for k, v in columns.items()})
@@ -86,9 +142,44 @@ def starter_findings(spark: SparkSession, n: int = 8000) -> DataFrame:
     return spark.range(n).select(F.element_at(made, (i % len(kinds) + 1).cast("int")).alias("f")).select("f.*")
 
 
-def train(findings: DataFrame, trees: int = 20, depth: int = 6, seed: int = 7) -> RandomForestClassificationModel:
-    """A forest from labelled findings (path, before, candidate, after, label); label 1 is a credential."""
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(with_features(findings).select("features", F.col("label").cast("double")))
+def train(findings: DataFrame, trees: int = 40, depth: int = 6, seed: int = 7) -> SecretModel:
+    """The model of labelled findings (path, before, candidate, after, label); label 1 is a credential."""
+    transitions = learn_transitions(findings)
+    rows = with_features(findings, transitions).select("features", F.col("label").cast("double"))
+    return SecretModel(transitions, RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=seed).fit(rows))
+
+
+def judge(findings: DataFrame, model: SecretModel) -> DataFrame:
+    """Adds `probability`, that a finding's candidate is a credential."""
+    judged = model.forest.transform(with_features(findings, model.transitions))
+    return judged.withColumn("probability", vector_to_array("probability")[1]).select(*findings.columns, "probability")
+
+
+def judge_apart(findings: DataFrame, folds: int = 5) -> DataFrame:
+    """Adds `probability` to findings (path, before, candidate, after, label), from models that haven't seen the candidate.
+
+    Findings are dealt into folds by their candidate; each fold is judged by a model of the others.
+    Those without a label teach nothing. Without labels of both kinds every probability is 0.5.
+    """
+    fold = F.pmod(F.xxhash64("candidate"), F.lit(folds))
+    found = None
+    for own in range(folds):
+        others = findings.where((fold != own) & F.col("label").isNotNull())
+        part = findings.where(fold == own)
+        both = others.select("label").distinct().count() == 2
+        part = judge(part, train(others)) if both else part.withColumn("probability", F.lit(0.5))
+        found = part if found is None else found.union(part)
+    return found
+
+
+def save_model(spark: SparkSession, model: SecretModel, path: str) -> None:
+    """Writes a model into a new folder."""
+    model.forest.save(f"{path}/forest")
+    spark.createDataFrame([(model.transitions,)], "transitions array<double>").write.parquet(f"{path}/transitions")
+
+
+def load_model(spark: SparkSession, path: str) -> SecretModel:
+    return SecretModel(spark.read.parquet(f"{path}/transitions").first()[0], RandomForestClassificationModel.load(f"{path}/forest"))
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source") -> DataFrame:
@@ -123,7 +214,7 @@ def _places(text: Column) -> Column:
 
 
 def scan_secrets(
-    docs: DataFrame, model: RandomForestClassificationModel, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, model: SecretModel, id_col: str = "doc_id", text_col: str = "text",
     path_col: str | None = "source", least: float = 0.5,
 ) -> DataFrame:
     """(id, word_no, candidate, probability, secret): every candidate and whether the forest takes it for a credential.
@@ -131,9 +222,8 @@ def scan_secrets(
     Null and empty texts have no candidates; null paths are unknown ones. A word may hold several
     candidates; repeated rows are scanned one by one. Other columns are ignored.
     """
-    judged = model.transform(with_features(candidates(docs, id_col, text_col, path_col)))
-    probability = vector_to_array("probability")[1]
-    return judged.select("id", "word_no", "candidate", probability.alias("probability"), (probability >= least).alias("secret"))
+    judged = judge(candidates(docs, id_col, text_col, path_col), model)
+    return judged.select("id", "word_no", "candidate", "probability", (F.col("probability") >= least).alias("secret"))
 
 
 def redact(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
@@ -141,10 +231,11 @@ def redact(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col:
 
     Secrets of fewer than 16 characters are replaced where they aren't part of a longer word.
     """
-    own = found.where("secret").groupBy(F.col("id").alias("_id")).agg(F.collect_set("candidate").alias("_secrets"))
-    longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
+    own = found.where("secret").groupBy("id").agg(F.collect_set("candidate").alias("secrets")).alias("found")
+    text, secrets = F.col(f"docs.`{text_col}`"), F.col("found.secrets")
+    longest_first = F.array_sort(secrets, lambda a, b: F.length(b) - F.length(a))
     whole = lambda s: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), s, F.lit(r"\E(?![\p{L}\p{N}])"))
     replaced = lambda text, s: F.when(F.length(s) < 16, F.regexp_replace(text, whole(s), F.lit(mark))).otherwise(F.replace(text, s, F.lit(mark)))
-    clean = F.aggregate(longest_first, F.col(text_col), replaced)
-    joined = docs.join(own, docs[id_col] == own["_id"], "left")
-    return joined.withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean)).select(*docs.columns)
+    clean = F.when(secrets.isNull(), text).otherwise(F.aggregate(longest_first, text, replaced)).alias(text_col)
+    joined = docs.alias("docs").join(own, F.col(f"docs.`{id_col}`") == F.col("found.id"), "left")
+    return joined.select(*(clean if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelrank.llm import language, language_model, licences, packing, quality, secrets
+from reelrank.llm import language, language_model, licences, packing, quality, queries, secrets
 from reelrank.llm import fingerprints as fp
 from reelrank.llm.decontamination import contaminated
 from reelrank.llm.queries import tokenizer_file
@@ -45,7 +45,8 @@ def test_benchmark_items_are_found_and_others_not(spark):
     docs = spark.createDataFrame([(i, t if t is None else " ".join(t)) for i, t in enumerate(texts)], DOCS).withColumn("item_id", F.lit(0))
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items] + [(None, None)], "item_id long, text string")
     got = {(r.id, r.item_id): r for r in contaminated(docs, benchmark).collect()}
-    assert set(got) == {(0, "0"), (1, "1"), (5, "3")}
+    assert set(got) == {(0, "0"), (1, "1"), (5, "3"), (6, "9")}
+    assert (got[6, "9"].similarity, got[6, "9"].first_word, got[6, "9"].n_words) == (1, 30, 3)
     assert got[0, "0"].similarity == 1 and got[0, "0"].first_word == 50
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
@@ -89,10 +90,53 @@ def test_next_rows_in_the_order_of_ids(spark, monkeypatch):
     assert fp.with_next(rows.limit(0), "doc_id", ["text"]).count() == 0
 
 
-def test_licences(spark):
-    texts = ["Some text.\nReleased under the MIT License.\nMore text.", "This licence has nothing to do with it.", None, "", "released under the mit license"]
-    got = {r.id: r.licence for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
-    assert got == {0: "MIT", 1: None, 2: None, 3: None, 4: "MIT"}
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this
+permission notice shall be included in all copies or substantial portions of the Software."""
+
+
+def test_usual_licence_notices_are_found(spark):
+    texts = {
+        "Some text.\nReleased under the MIT License.\nMore text.": "MIT",
+        "This project is licensed under the MIT License.": "MIT",
+        "/* Copyright (c) 2020 Jo Doe\n * Use of this source code is governed by a BSD-style\n * license that can be found in the LICENSE file. */\nint x;": "BSD",
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": "Apache-2.0",
+        "Copyright 2021\n\n" + MIT.replace("\n", "\n// ") + "\n\nint main() {}": "MIT",
+        "Intro " * 50 + "licensed under the Apache License, Version 2.0 (the License)": "Apache-2.0",
+        "This licence has nothing to do with it, and no permission is asked for under the table.": None,
+        "The rights of the people are reserved for all who live in the city under the general rule.": None,
+        "": None, "released under the mit license": "MIT", "license": None,
+    }
+    rows = [*enumerate(texts), (99, None)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("id", F.lit(0))
+    got = {r.id: r.licence for r in licences.scan_licences(docs).collect()}
+    assert got == {i: texts.get(t) for i, t in rows}
+    assert licences.scan_licences(docs.limit(0)).count() == 0
+
+
+def test_licence_windows_match_plain_dice_coefficients(spark):
+    rng = random.Random(4)
+    words = "licence permission may be used by all who ask for it and keep this text".split()
+    templates = {"b": [" ".join(words)], "a": [" ".join(words)], "c": ["licence " + " ".join(words[5:12])]}
+    texts = []
+    for _ in range(40):
+        own = [w if rng.random() > 0.1 else "other" for w in words]
+        texts.append(" ".join(rng.choices(words, k=rng.randrange(6)) + own[: rng.randrange(6, 16)] + ["end"] * rng.randrange(9)) + " licence")
+    pairs = lambda t: [*zip(t.split(), t.split()[1:], strict=False)]
+
+    def best(text, template):
+        p, t = pairs(text), pairs(template)
+        found = [2 * len(set(p[i : i + len(t)]) & set(t)) / (len(set(p[i : i + len(t)])) + len(set(t))) for i in range(len(p)) if p[i] in t]
+        return max([x for x in found if x >= 0.8], default=None)
+
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), DOCS), templates).collect()
+    for r in got:
+        want = {name: best(texts[r.id], t[0]) for name, t in templates.items()}
+        assert {x.licence: pytest.approx(x.similarity) for x in r.licences} == {n: s for n, s in want.items() if s}
+        assert r.licence in ("a", "c", None) or want["a"] is None  # ties go to the first name
+    assert sum(r.licence is not None for r in got) > 5
 
 
 def test_secrets_are_told_from_other_long_words(spark):
@@ -115,6 +159,44 @@ def test_assigned_passwords_and_passphrases_are_secrets(spark):
     assert [r.text for r in secrets.redact(docs, found).sort("doc_id").collect()] == want
 
 
+def test_long_secrets_and_passwords_in_addresses_are_masked_whole(spark):
+    # made-up credentials
+    phrase = " ".join(f"maple{i}Harbor" for i in range(500))
+    texts = [f'passphrase: "{phrase}" end', "see postgres://admin:Sup3rS3cret@host/db now", "http://example.org:8080/a@b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumn("source", F.lit("web")).withColumns({"id": F.lit(1), "secrets": F.lit("x")})
+    found = secrets.candidates(docs).select("id", "candidate", F.lit(True).alias("secret"))
+    assert {(r.id, r.candidate) for r in found.collect()} >= {(0, phrase), (1, "Sup3rS3cret")}
+    masked = secrets.redact(docs, found).sort("doc_id").collect()
+    assert [r.text for r in masked] == ['passphrase: "[secret]" end', "see postgres://admin:[secret]@host/db now", texts[2]]
+    assert masked[0].asDict().keys() == set(docs.columns)
+    model = secrets.train(secrets.starter_findings(spark))
+    assert secrets.scan_secrets(docs.limit(0), model).count() == 0
+
+
+def test_findings_are_judged_by_models_that_have_not_seen_them(spark, data_root, tmp_path):
+    found = queries.labelled_findings(spark, f"{data_root}/sf0.01").collect()
+    table = {r.finding_id: r for r in spark.read.parquet(f"{data_root}/sf0.01/secret_findings.parquet").collect()}
+    assert {r.finding_id: r.verdict for r in found} == {i: r.verdict for i, r in table.items()}
+    assert all(0 <= r.p_secret <= 1 and r.flagged == (r.p_secret >= 0.5) for r in found)
+    judged = [r for r in found if r.verdict is not None]
+    right = sum(r.verdict and r.flagged for r in judged)
+    assert right >= 0.85 * sum(r.flagged for r in judged) and right >= 0.85 * sum(r.verdict for r in judged)
+    # other verdicts for a candidate change nothing for it
+    rows = spark.createDataFrame(list(table.values())[:400], spark.read.parquet(f"{data_root}/sf0.01/secret_findings.parquet").schema)
+    one = next(r.candidate for r in list(table.values())[:400] if r.verdict)
+    turned = F.when(F.col("candidate") == one, ~F.col("verdict")).otherwise(F.col("verdict"))
+    before, after = (secrets.judge_apart(rows.withColumn("label", v.cast("int")), 2).where(F.col("candidate") == one).collect() for v in (F.col("verdict"), turned))
+    assert {r.finding_id: r.probability for r in before} == {r.finding_id: r.probability for r in after}
+
+
+def test_a_stored_secret_scan_judges_alike(spark, tmp_path):
+    findings = secrets.starter_findings(spark, 400)
+    model = secrets.train(findings)
+    secrets.save_model(spark, model, f"{tmp_path}/scan")
+    a, b = (sorted(map(tuple, secrets.judge(findings, m).collect())) for m in (model, secrets.load_model(spark, f"{tmp_path}/scan")))
+    assert a == b
+
+
 def test_languages_fall_back_on_the_surroundings(spark):
     text = {"en": "the house and the garden with those things ", "de": "das haus und der garten mit diesen dingen "}
     rows = [(i, text["en" if i % 2 else "de"] * 5, "en" if i % 2 else "de", "en.org" if i % 2 else "de.org") for i in range(40)]
