@@ -14,7 +14,7 @@ from reelrank.llm.decontamination import contaminated
 from reelrank.llm.language import identify, train_text_model
 from reelrank.llm.near_duplicates import near_duplicates
 from reelrank.llm.packing import pack
-from reelrank.llm.queries import LANGUAGES, tokenizer_file
+from reelrank.llm.queries import LANGUAGES, secret_model, tokenizer_file
 from reelrank.session import work_dir
 
 
@@ -39,7 +39,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Masks credentials in the texts."""
-    found = secrets.scan_secrets(docs, secrets.train(secrets.starter_findings(spark)))
+    found = secrets.scan_secrets(docs, secret_model(spark, sf_dir))
     return secrets.redact(docs, found).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 

@@ -9,15 +9,18 @@ title.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import recommend as rec
 from reelrank.operators.ratings import (
-    annotate_last_score, clean_ratings, profile_scores, rejected_lines,
+    KEYS, annotate_last_score, clean_ratings, completed, profile_scores, rejected_lines, usable_events,
 )
 from reelrank.operators.similar_titles import most_similar_titles
 from reelrank.operators.sizing import broadcast_if_small
+from reelrank.operators.taste import learn_tastes, prediction_errors, suggest_unseen
 from reelrank.sources.export import read_export_csv
 from reelrank.sources.tables import read_table
 
@@ -163,6 +166,28 @@ def similar_titles(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Da
     return most_similar_titles(export_ratings(spark, data_dir).checkpoint(), n)
 
 
+def taste_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of learned tastes, and of the mean score, on every tenth export line's rating.
+
+    A rating is hidden if its score comes from a line whose number divides by ten.
+    """
+    lines = completed(usable_events(read_table(spark, data_dir, "watch_list_export"), "line_no"))
+    ratings = lines.groupBy(*KEYS).agg(F.max_by("score", "line_no").alias("score"), F.max("line_no").alias("line_no"))
+    return prediction_errors(ratings, F.col("line_no") % 10 == 0)
+
+
+def suggest_for_every_user(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """The ``n`` titles that every user of the ratings would score highest among those they haven't rated.
+
+    Logs the error on hidden ratings beside that of always predicting the mean.
+    """
+    errors = taste_errors(spark, data_dir).first()
+    logging.getLogger(__name__).warning(
+        "%d hidden ratings: error %.4f, of the mean %.4f", errors.hidden, errors.model_error or 0.0, errors.mean_error or 0.0)
+    ratings = export_ratings(spark, data_dir).checkpoint()
+    return suggest_unseen(ratings, learn_tastes(ratings), n)
+
+
 def evaluate_recommenders(ratings: DataFrame, profile_lines: DataFrame, order: str = "line_order",
                           k: int = DEFAULT_K, n: int = DEFAULT_N) -> DataFrame:
     """How well each ranking formula brings back titles that were hidden from a profile.

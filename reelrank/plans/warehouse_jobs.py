@@ -13,7 +13,7 @@ neighbours' scores, where a neighbour who did not rate the title counts 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import int_text
@@ -212,10 +212,8 @@ def suggestion_changes(spark: SparkSession, data_dir: str, first_day=None, secon
     runs = []
     for day, when in ((first_day, "before"), (second_day, "after")):
         stored = update_suggestions(spark, data_dir, day, export_file, k, wh)
-        rate = F.round("rate", 9)
-        # one row per title: bounded by the catalog of titles
-        place = F.row_number().over(Window.orderBy(rate.desc_nulls_last(), "anime_id"))
-        runs.append(stored.select("anime_id", F.col("rate").alias(f"rate_{when}"), place.alias(f"rank_{when}")).checkpoint())
+        ranked = numbered(stored, "rank", F.round("rate", 9).desc_nulls_last(), "anime_id")
+        runs.append(ranked.select("anime_id", F.col("rate").alias(f"rate_{when}"), F.col("rank").cast("int").alias(f"rank_{when}")).checkpoint())
     return runs[0].join(runs[1], "anime_id", "full")
 
 
