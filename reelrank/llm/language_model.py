@@ -106,6 +106,12 @@ def _batch(*columns: np.ndarray | list | pa.Array | None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.nulls(n, k) if c is None else c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(columns, arrow, strict=True)], names)
 
 
+def _occurrences(text: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """How often each entry's value occurs in its text."""
+    _, at, n = np.unique(mix(value.astype(np.uint64)) ^ mix(text.astype(np.uint64) + BASE), return_inverse=True, return_counts=True)
+    return n[at]
+
+
 def _starts(*columns: np.ndarray) -> np.ndarray:
     """Where a row differs from the one before it."""
     return np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0)))
@@ -138,7 +144,7 @@ def _count_words(rows: DataFrame) -> Model:
 def _pairs(rows: DataFrame, model: Model, counted: bool, asked: bool) -> DataFrame:
     """The pairs of rows of (id, target, text) by bucket: to be counted, to be answered for each text, or both."""
     context, bits = rows.sparkSession.sparkContext, model.bits
-    common, firsts = (context.broadcast(x) for x in (model.common, np.log(model.firsts + SMOOTHING)))
+    common, firsts = (context.broadcast(x) for x in (model.common, model.firsts))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -150,11 +156,16 @@ def _pairs(rows: DataFrame, model: Model, counted: bool, asked: bool) -> DataFra
                 text = np.repeat(np.arange(end - first, dtype=np.uint32), n)
                 if asked:
                     place, known = _find(before, common.value)
-                    sums = [np.bincount(text[known], np.rint(f[place[known]] * UNIT), end - first).astype(np.int64) for f in firsts.value]
+                    place, owner = place[known], text[known]
+                    own = _occurrences(owner, place) if counted else np.zeros(len(place))
+                    share = np.stack([own * wanted[first:end][owner], own])  # what the text itself adds to both models
+                    logs = np.rint(np.log(firsts.value[:, place] - share + SMOOTHING) * UNIT)
+                    sums = [np.bincount(owner, x, end - first).astype(np.int64) for x in logs]
                     yield _batch(rows % (1 << bits), rows, np.zeros(len(rows), np.int64), None, None, None, batch.column(0).slice(first, end - first), n, *sums)
                 if len(words):
                     word, key, position = _entries(words, before, common.value)
-                    own, text = wanted[first:end][text[position]], text[position]
+                    own, same = wanted[first:end][text[position]], _occurrences(text, words).astype(np.uint32)[position]
+                    text = text[position]
                     keys, texts = _starts(key), _starts(key, text)
                     runs = np.append(np.searchsorted(texts, keys), len(texts))
                     sums = [np.add.reduceat(own.astype(np.uint32), keys), np.diff(np.append(keys, len(key)))] if counted else [np.zeros(len(keys))] * 2
@@ -162,15 +173,15 @@ def _pairs(rows: DataFrame, model: Model, counted: bool, asked: bool) -> DataFra
                     bucket = (key[keys] >> np.uint64(64 - bits)).astype(np.int64)
                     s = _starts(bucket)
                     e = np.append(s[1:], len(keys))
-                    lists = _packed([text[texts], np.diff(np.append(texts, len(key))).astype(np.uint32)], runs[s], runs[e]) if asked else None
+                    lists = _packed([2 * text[texts] + own[texts].astype(np.uint32), np.diff(np.append(texts, len(key))).astype(np.uint32), same[texts]], runs[s], runs[e]) if asked else None
                     yield _batch(bucket[s], np.full(len(s), row), e - s, _packed(columns, s, e), runs[e] - runs[s], lists, None, None, None, None)
                 row += end - first
 
     return rows.mapInArrow(send, _ROWS)
 
 
-def _answers(pairs: DataFrame, model: Model) -> DataFrame:
-    """The losses of every text, from the buckets of pairs."""
+def _answers(pairs: DataFrame, model: Model, own_out: bool) -> DataFrame:
+    """The losses of every text, from the buckets of pairs; without the text's own counts if they are in the models."""
     totals, vocabulary = model.totals, model.vocabulary
     common_words = pairs.sparkSession.sparkContext.broadcast(model.words)
     names = ["row", "id", "n_words", "target", "background"]
@@ -181,7 +192,7 @@ def _answers(pairs: DataFrame, model: Model) -> DataFrame:
             texts, parts = [], []
             for _, first, size, entries, n, lists, *text in own:
                 if size:
-                    parts.append((first, _unpacked(entries, size, "88444"), lists and _unpacked(lists, n, "44")))
+                    parts.append((first, _unpacked(entries, size, "88444"), lists and _unpacked(lists, n, "444")))
                 else:
                     texts.append((first, *text))
             if texts:
@@ -189,9 +200,11 @@ def _answers(pairs: DataFrame, model: Model) -> DataFrame:
             counts = _Bucket([p[:4] for _, p, _ in parts], common_words.value) if parts else None
             for first, (word, key, _, _, runs), lists in parts:
                 if lists:
-                    text, at = np.unique(lists[0], return_inverse=True)
-                    losses = np.repeat(np.rint(counts.losses(word, key, totals, vocabulary) * UNIT), runs, axis=1)
-                    sums = [np.bincount(at, x * lists[1]).astype(np.int64) for x in losses]
+                    texts, times, same = lists
+                    text, at = np.unique(texts >> 1, return_inverse=True)
+                    inside = np.stack([texts & 1, np.ones(len(texts), np.uint32)]) * float(own_out)
+                    losses = np.rint(counts.losses(word, key, totals, vocabulary, runs, inside * times, inside * same) * UNIT)
+                    sums = [np.bincount(at, x * times).astype(np.int64) for x in losses]
                     yield pa.RecordBatch.from_arrays([pa.array(first + text.astype(np.int64)), pa.nulls(len(text), pa.int64()), pa.array(np.zeros(len(text), np.int64)), *map(pa.array, sums)], names)
 
     answers = pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answer, "row long, id long, n_words long, target long, background long")
@@ -216,14 +229,21 @@ class _Bucket:
         self.word_counts = np.stack([np.bincount(at, c[pairs], len(self.words)) for c in self.counts])
         self.common_words = common_words
 
-    def losses(self, word: np.ndarray, key: np.ndarray, totals: np.ndarray, vocabulary: int) -> np.ndarray:
-        """What each entry adds to the loss under both models: -log(pair's weight), or log(weight of all pairs of a first word)."""
+    def losses(
+        self, word: np.ndarray, key: np.ndarray, totals: np.ndarray, vocabulary: int, runs: np.ndarray, own_pairs: np.ndarray, own_words: np.ndarray
+    ) -> np.ndarray:
+        """What each entry adds to the loss of each of its `runs` texts: -log(pair's weight), or log(weight of all pairs of a first word).
+
+        The texts' own pairs and words are taken out of the counts of both models.
+        """
         counts = _looked_up(self.counts, *_find(key, self.keys))
         common = word < self.common_words.shape[1]
         words = _looked_up(self.word_counts, *_find(word, self.words))
         words[:, common] = self.common_words[:, word[common].astype(np.int64)]
-        share = (words + 1.0) / (totals[:, None] + vocabulary + 1.0)
-        return np.where(key == _first_key(word), np.log(counts + SMOOTHING), -np.log(counts + SMOOTHING * share))
+        counts, words = (np.repeat(x, runs, axis=1) - own for x, own in ((counts, own_pairs), (words, own_words)))
+        first = np.repeat(key == _first_key(word), runs)
+        share = np.where(first, 1.0, (words + 1.0) / (totals[:, None] + vocabulary + 1.0))
+        return np.where(first, 1.0, -1.0) * np.log(counts + SMOOTHING * share)
 
 
 def _looked_up(counts: np.ndarray, at: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -250,11 +270,15 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
     Null and empty texts have no words, no losses and a score of 0. Other columns are ignored.
     """
-    return _answers(model.pairs.unionAll(_pairs(_rows(docs, id_col, None, text_col), model, counted=False, asked=True)), model)
+    return _answers(model.pairs.unionAll(_pairs(_rows(docs, id_col, None, text_col), model, counted=False, asked=True)), model, own_out=False)
 
 
 def score_own(docs: DataFrame, target_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """score(docs, train(docs, target_col)), with each pair sent once to be both counted and answered."""
+    """score(docs, train(docs, target_col)), but every document is left out of the models that score it.
+
+    Its own words and pairs are taken out of the counts; the corpus's size and vocabulary stay. Each pair
+    is sent once, to be both counted and answered.
+    """
     rows = _rows(docs, id_col, target_col, text_col)
     model = _count_words(rows)
-    return _answers(_pairs(rows, model, counted=True, asked=True), model)
+    return _answers(_pairs(rows, model, counted=True, asked=True), model, own_out=True)

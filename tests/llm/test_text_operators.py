@@ -247,12 +247,25 @@ def test_losses_are_those_of_exact_counts(spark, monkeypatch, common):
     scored = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(new)], DOCS)
     got = {r.id: r for r in language_model.score(scored, language_model.train(docs, "good")).collect()}
     vocabulary = len({w for t in texts for w in t}) + 1
+    own = {r.id: r for r in language_model.score_own(docs, "good").collect()}
+    assert len(own) == len(texts)
     for column, corpus in (("target_loss", texts[::4]), ("background_loss", texts)):
         words, pairs = Counter(w for t in corpus for w in t), Counter(p for t in corpus for p in zip([None, *t], t, strict=False))
         firsts = Counter(b for t in corpus for b in [None, *t[:-1]])
-        share = lambda w: 4 * (words[w] + 1) / (words.total() + vocabulary)
-        for i, t in enumerate(new):
-            want = sum(-math.log((pairs[b, w] + share(w)) / (firsts[b] + 4)) for b, w in zip([None, *t], t, strict=False)) / len(t)
-            assert got[i][column] == pytest.approx(want, abs=1e-6)
-    own, again = (sorted(map(tuple, d.collect())) for d in (language_model.score_own(docs, "good"), language_model.score(docs, language_model.train(docs, "good"))))
-    assert own == again and len(own) == len(texts)
+
+        def loss(t, out):
+            """The mean loss of a text whose own counts are taken out if it is in the corpus."""
+            w0, p0, f0 = (Counter(x if out else []) for x in (t, zip([None, *t], t, strict=False), [None, *t[:-1]]))
+            share = lambda w: 4 * (words[w] - w0[w] + 1) / (words.total() + vocabulary)
+            return sum(-math.log((pairs[b, w] - p0[b, w] + share(w)) / (firsts[b] - f0[b] + 4)) for b, w in zip([None, *t], t, strict=False)) / len(t)
+
+        assert all(got[i][column] == pytest.approx(loss(t, False), abs=1e-6) for i, t in enumerate(new))
+        assert all(own[i][column] == pytest.approx(loss(t, column == "background_loss" or i % 4 == 0), abs=1e-6) for i, t in enumerate(texts))
+
+
+def test_good_documents_score_alike_inside_and_outside_the_target(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id")
+    good = docs.withColumn("target", (F.col("quality") == 1) & (F.col("doc_id") % 2 == 0))
+    scores = language_model.score_own(good, "target").join(good.withColumnRenamed("doc_id", "id"), "id").where("quality = 1")
+    means = {r.target: r.score for r in scores.groupBy("target").agg(F.median("score").alias("score")).collect()}
+    assert abs(means[True] - means[False]) < 0.5
