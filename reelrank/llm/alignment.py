@@ -34,6 +34,13 @@ COMMON = 1 << 20
 PAIRS_AT_ONCE = 1 << 21
 
 
+def _common(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in two ascending arrays of the values that both have."""
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    found = np.flatnonzero(b[at] == a)
+    return found, at[found]
+
+
 class _Aligner:
     """The two tokenizers, the bytes of their tokens, and the windows that were aligned."""
 
@@ -57,11 +64,11 @@ class _Aligner:
 
     def encoded(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """The ids of both tokenizers, or none if a tokenizer doesn't give the text's bytes back."""
-        a, b = self.first.encode_ordinary(" " + text), self.second.encode(text)
-        whole = b" " + text.encode()
-        if not text or b"".join(map(self.bytes_a.__getitem__, a)) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
+        whole, b = b" " + text.encode(), self.second.encode(text)
+        if not text or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
             return None
-        return np.array(a, np.int32), np.array(b, np.int32)
+        a = self.first.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int32)
+        return (a, np.array(b, np.int32)) if b"".join(map(self.bytes_a.__getitem__, a.tolist())) == whole else None
 
     def windows(self, a: np.ndarray, b: np.ndarray) -> list[int]:
         """The windows between verified ends that both token sequences share before a token with a space."""
@@ -71,15 +78,20 @@ class _Aligner:
         for ids, lengths, spaced in zip((a, b), self.lengths, self.spaced, strict=True):
             at = np.flatnonzero(spaced[ids])
             starts.append((at, np.append(0, np.cumsum(lengths[ids]))[at]))
-        _, i, j = np.intersect1d(starts[0][1], starts[1][1], assume_unique=True, return_indices=True)
+        i, j = _common(starts[0][1], starts[1][1])
         cuts_a, cuts_b = ([4 * x for x in [*at[k].tolist(), len(ids)]] for (at, _), k, ids in zip(starts, (i, j), (a, b), strict=True))
         a_ids, b_ids, places, out = a.tobytes(), b.tobytes(), self.places, []
+        new = []
         for k in range(len(cuts_a) - 1):
             key = (a_ids[cuts_a[k] : cuts_a[k + 1]], b_ids[cuts_b[k] : cuts_b[k + 1]])
-            out.append(places.get(key, key))
-        if new := dict.fromkeys(w for w in out if isinstance(w, tuple)):
-            self._align(list(new))
-            out = [places[w] if isinstance(w, tuple) else w for w in out]
+            place = places.get(key)
+            out.append(place)
+            if place is None:
+                new.append((k, key))
+        if new:
+            self._align(list(dict.fromkeys(key for _, key in new)))
+            for k, key in new:
+                out[k] = places[key]
         return out
 
     def _align(self, keys: list[tuple[bytes, bytes]]) -> None:
@@ -87,7 +99,8 @@ class _Aligner:
         a, b = (np.frombuffer(b"".join(ids), np.int32) for ids in zip(*keys, strict=True))
         cuts_a, cuts_b = (np.append(0, np.cumsum([len(ids) // 4 for ids in own])) for own in zip(*keys, strict=True))
         ends_a, ends_b = (np.cumsum(lengths[ids]) for ids, lengths in zip((a, b), self.lengths, strict=True))
-        shared, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        last_a, last_b = _common(ends_a, ends_b)
+        shared = ends_a[last_a]
         group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
         first_a, first_b = (np.append(0, last + 1) for last in (last_a, last_b))
         sizes_a, sizes_b = np.diff(first_a), np.diff(first_b)
