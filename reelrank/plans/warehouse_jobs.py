@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import int_text
 from reelrank.operators import recommend as rec
 from reelrank.operators.merge import merge_ratings
+from reelrank.operators.numbering import numbered
 from reelrank.operators.ratings import day_completed_scores, latest_day_scores, stored_ratings
 from reelrank.operators.sizing import broadcast_if_small
 from reelrank.plans.batch import first_name
@@ -196,10 +197,11 @@ def update_suggestions(spark: SparkSession, data_dir: str, day=None, export_file
 
 
 def suggestion_changes(spark: SparkSession, data_dir: str, first_day=None, second_day=None,
-                       export_file: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+                       export_path: str | None = None, k: int = DEFAULT_K) -> DataFrame:
     """What a further day of ratings changes in one person's suggestions.
 
-    One warehouse is updated for the first day and then for the second (by
+    The person's list is imported from the XML file ``export_path``, or is the
+    first of the exports table. One warehouse is updated for the first day and then for the second (by
     default the two latest loaded ones). Returns ``anime_id, rate_before,
     rank_before, rate_after, rank_after`` for every title that either update
     suggests, with NULLs where it doesn't.
@@ -209,9 +211,11 @@ def suggestion_changes(spark: SparkSession, data_dir: str, first_day=None, secon
         second_day, first_day = days[0]["dt"], days[-1]["dt"]
     wh = new_warehouse(spark)
     wh.replace("ratings", read_table(spark, data_dir, "stored_ratings"))
+    profile = _export_profile(spark, data_dir, None) if export_path is None else \
+        import_profile_files(spark, export_path, wh).select("anime_id", "score")
     runs = []
     for day, when in ((first_day, "before"), (second_day, "after")):
-        stored = update_suggestions(spark, data_dir, day, export_file, k, wh)
+        stored = refresh_suggestions(wh, batch_completed_scores(spark, data_dir, day), profile, k)
         ranked = numbered(stored, "rank", F.round("rate", 9).desc_nulls_last(), "anime_id")
         runs.append(ranked.select("anime_id", F.col("rate").alias(f"rate_{when}"), F.col("rank").cast("int").alias(f"rank_{when}")).checkpoint())
     return runs[0].join(runs[1], "anime_id", "full")
