@@ -173,7 +173,9 @@ def _pairs(rows: DataFrame, model: Model, counted: bool, asked: bool) -> DataFra
                     bucket = (key[keys] >> np.uint64(64 - bits)).astype(np.int64)
                     s = _starts(bucket)
                     e = np.append(s[1:], len(keys))
-                    lists = _packed([2 * text[texts] + own[texts].astype(np.uint32), np.diff(np.append(texts, len(key))).astype(np.uint32), same[texts]], runs[s], runs[e]) if asked else None
+                    times = np.diff(np.append(texts, len(key))).astype(np.uint32)
+                    more = np.where(key[texts] == _first_key(word[texts]), 0, same[texts] - times).astype(np.uint32)  # of the word, in other pairs
+                    lists = _packed([2 * text[texts] + own[texts].astype(np.uint32), times, more], runs[s], runs[e]) if asked else None
                     yield _batch(bucket[s], np.full(len(s), row), e - s, _packed(columns, s, e), runs[e] - runs[s], lists, None, None, None, None)
                 row += end - first
 
@@ -200,10 +202,10 @@ def _answers(pairs: DataFrame, model: Model, own_out: bool) -> DataFrame:
             counts = _Bucket([p[:4] for _, p, _ in parts], common_words.value) if parts else None
             for first, (word, key, _, _, runs), lists in parts:
                 if lists:
-                    texts, times, same = lists
+                    texts, times, more = lists
                     text, at = np.unique(texts >> 1, return_inverse=True)
                     inside = np.stack([texts & 1, np.ones(len(texts), np.uint32)]) * float(own_out)
-                    losses = np.rint(counts.losses(word, key, totals, vocabulary, runs, inside * times, inside * same) * UNIT)
+                    losses = np.rint(counts.losses(word, key, totals, vocabulary, runs, inside * times, inside * (times + more)) * UNIT)
                     sums = [np.bincount(at, x * times).astype(np.int64) for x in losses]
                     yield pa.RecordBatch.from_arrays([pa.array(first + text.astype(np.int64)), pa.nulls(len(text), pa.int64()), pa.array(np.zeros(len(text), np.int64)), *map(pa.array, sums)], names)
 
