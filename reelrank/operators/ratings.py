@@ -23,8 +23,8 @@ def _missing_user(username: Column) -> Column:
     return username.isNull() | (username == "")
 
 
-def export_events(raw: DataFrame, order: str = "line_no") -> DataFrame:
-    """Type the four used export columns and add a rejection ``reason``.
+def export_events(raw: DataFrame, order: str = "line_no", extra: list[str] | None = None) -> DataFrame:
+    """Type the four used export columns and add a rejection ``reason``; ``extra`` columns are kept as they are.
 
     ``raw`` has the export's text columns. Returns ``order, user_name,
     anime_id, score, status, reason`` for every line; ``reason`` is NULL for a
@@ -48,16 +48,17 @@ def export_events(raw: DataFrame, order: str = "line_no") -> DataFrame:
         score.alias("score"),
         status.alias("status"),
         reason.alias("reason"),
+        *(extra or []),
     )
 
 
-def usable_events(raw: DataFrame, order: str = "line_no") -> DataFrame:
-    """Export lines that pass every check, typed.
+def usable_events(raw: DataFrame, order: str = "line_no", extra: list[str] | None = None) -> DataFrame:
+    """Export lines that pass every check, typed, with ``extra`` columns as they are.
 
     The checks are written as plain NOT NULL predicates so that every use of
     the result carries the same constraints and Spark can reuse one shuffle.
     """
-    events = export_events(raw, order).drop("reason")
+    events = export_events(raw, order, extra).drop("reason")
     return events.where(
         F.col("user_name").isNotNull() & (F.col("user_name") != "")
         & F.col("anime_id").isNotNull() & F.col("score").isNotNull() & F.col("status").isNotNull()

@@ -1,32 +1,82 @@
-"""Titles that the same people score alike."""
+"""Titles that the same people score alike, and titles that people finish one after the other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.pairing import paired
+from reelrank.operators.sizing import broadcast_if_small
 
-def most_similar_titles(ratings: DataFrame, n: int) -> DataFrame:
-    """``anime_id, rank, similar_id, similarity, n_common``: the ``n`` titles most like each title.
+
+def title_similarities(ratings: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """``a, b, similarity, n_common`` for pairs of titles with a common user and a similarity above 0.
 
     ``ratings`` has one ``user_name, anime_id, score`` row per user and title.
     The similarity is the cosine of the titles' scores over all users, rounded
-    to 9 decimals; pairs at or below 0 are left out. Each pair of titles that a
-    user completed is counted once and summed per pair before the shuffle; the
-    pairs are bounded by the catalog of titles, not by the ratings. Sums of
-    ordinary scores are exact in a double.
+    to 9 decimals. ``wanted`` names the pairs ``a, b`` to compare; without it
+    every pair is compared once, as ``a < b``. Each user's pairs are summed
+    before the shuffle; the pairs are bounded by the catalog of titles, not by
+    the ratings. Sums of ordinary scores are exact in a double.
     """
     a = ratings.select("user_name", F.col("anime_id").alias("a"), F.col("score").cast("double").alias("x"))
     b = a.select("user_name", F.col("a").alias("b"), F.col("x").alias("y"))
-    pairs = a.join(b, "user_name").where("a < b").groupBy("a", "b").agg(
-        F.sum(F.col("x") * F.col("y")).alias("xy"), F.count("*").alias("n_common"))
     norms = a.groupBy("a").agg(F.sum(F.col("x") * F.col("x")).alias("xx"))
+    if wanted is None:
+        pairs = paired(a, b, ["user_name"]).where("a < b")
+    else:
+        one_side = lambda rows, title: rows.join(broadcast_if_small(wanted.select(title).distinct()), title, "left_semi")
+        pairs = paired(one_side(a, "a"), one_side(b, "b"), ["user_name"]) \
+            .join(broadcast_if_small(wanted.select("a", "b").distinct()), ["a", "b"], "left_semi")
+    sums = pairs.groupBy("a", "b").agg(F.sum(F.col("x") * F.col("y")).alias("xy"), F.count("*").alias("n_common"))
     similarity = F.round(F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy")), 9)
-    scored = pairs.join(norms, "a").join(norms.select(F.col("a").alias("b"), F.col("xx").alias("yy")), "b") \
+    return sums.join(norms, "a").join(norms.select(F.col("a").alias("b"), F.col("xx").alias("yy")), "b") \
         .select("a", "b", similarity.alias("similarity"), "n_common").where("similarity > 0")
+
+
+def most_similar_titles(ratings: DataFrame, n: int) -> DataFrame:
+    """``anime_id, rank, similar_id, similarity, n_common``: the ``n`` titles most like each title."""
     both = F.explode(F.array(F.struct(F.col("a").alias("anime_id"), F.col("b").alias("similar_id")),
                              F.struct(F.col("b").alias("anime_id"), F.col("a").alias("similar_id")))).alias("p")
     order = Window.partitionBy("anime_id").orderBy(F.desc("similarity"), "similar_id")
-    return scored.select(both, "similarity", "n_common").select("p.*", "similarity", "n_common") \
+    return title_similarities(ratings).select(both, "similarity", "n_common").select("p.*", "similarity", "n_common") \
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n) \
         .select("anime_id", "rank", "similar_id", "similarity", "n_common")
+
+
+def explained(suggestions: DataFrame, profiles: DataFrame, ratings: DataFrame, m: int) -> DataFrame:
+    """``file_name, anime_id, reason_no, because_id, similarity, my_score``: why each title was suggested.
+
+    The reasons are the ``m`` titles of the same profile most like the suggested
+    one. ``suggestions`` has ``file_name, anime_id``, ``profiles`` one
+    ``file_name, anime_id, score`` row per file and title.
+    """
+    mine = profiles.select("file_name", F.col("anime_id").alias("because_id"), F.col("score").alias("my_score"))
+    reasons = suggestions.select("file_name", "anime_id").join(mine, "file_name").checkpoint()
+    wanted = reasons.select(F.col("anime_id").alias("a"), F.col("because_id").alias("b")).distinct()
+    alike = title_similarities(ratings, wanted).select(
+        F.col("a").alias("anime_id"), F.col("b").alias("because_id"), "similarity")
+    order = Window.partitionBy("file_name", "anime_id").orderBy(F.desc("similarity"), "because_id")
+    return reasons.join(alike, ["anime_id", "because_id"]) \
+        .withColumn("reason_no", F.row_number().over(order)).where(F.col("reason_no") <= m) \
+        .select("file_name", "anime_id", "reason_no", "because_id", "similarity", "my_score")
+
+
+def finished_next(finished: DataFrame, n: int) -> DataFrame:
+    """``anime_id, rank, next_id, n_users, share``: the ``n`` titles that most users finish next after each title.
+
+    ``finished`` has one ``user_name, anime_id, day`` row per user and title. A
+    user's next titles are all those of their first later day with any; titles
+    of one day don't follow each other. ``share`` is of the users who finished
+    anything after the title.
+    """
+    days = finished.select("user_name", "day").distinct().withColumn(
+        "next_day", F.lead("day").over(Window.partitionBy("user_name").orderBy("day")))
+    before = finished.join(days.where("next_day is not null"), ["user_name", "day"]) \
+        .select("user_name", F.col("next_day").alias("day"), "anime_id").checkpoint()
+    after = finished.select("user_name", "day", F.col("anime_id").alias("next_id"))
+    followed = before.groupBy("anime_id").agg(F.count("*").alias("n_followed"))
+    order = Window.partitionBy("anime_id").orderBy(F.desc("n_users"), "next_id")
+    return paired(before, after, ["user_name", "day"]).groupBy("anime_id", "next_id").agg(F.count("*").alias("n_users")) \
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).join(followed, "anime_id") \
+        .select("anime_id", "rank", "next_id", "n_users", (F.col("n_users") / F.col("n_followed")).alias("share"))

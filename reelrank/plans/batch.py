@@ -14,11 +14,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.days import iso_date
 from reelrank.operators import recommend as rec
 from reelrank.operators.ratings import (
     KEYS, annotate_last_score, clean_ratings, completed, profile_scores, rejected_lines, usable_events,
 )
-from reelrank.operators.similar_titles import most_similar_titles
+from reelrank.operators.similar_titles import explained, finished_next, most_similar_titles
 from reelrank.operators.sizing import broadcast_if_small
 from reelrank.operators.taste import learn_tastes, prediction_errors, suggest_unseen
 from reelrank.sources.export import read_export_csv
@@ -166,6 +167,25 @@ def similar_titles(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Da
     return most_similar_titles(export_ratings(spark, data_dir).checkpoint(), n)
 
 
+def explain_suggestions(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, n: int = DEFAULT_N,
+                        m: int = 3) -> DataFrame:
+    """For every profile's ``n`` suggestions, the ``m`` titles of the person's own list that are most like each."""
+    ratings = export_ratings(spark, data_dir).checkpoint()
+    profiles = all_profiles(spark, data_dir).checkpoint()
+    return explained(rec.recommend_groups(ratings, profiles, rec.BATCH, k, n, ["file_name"]), profiles, ratings, m)
+
+
+def watched_next(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """For every title the ``n`` titles that people most often finish next.
+
+    The latest usable completed line of a user and title says when it was
+    finished; if it holds no real date, the pair is left out.
+    """
+    lines = completed(usable_events(read_table(spark, data_dir, "watch_list_export"), "line_no", ["my_finish_date"]))
+    latest = lines.groupBy(*KEYS).agg(F.max_by("my_finish_date", "line_no").alias("day"))
+    return finished_next(latest.withColumn("day", iso_date(F.col("day"))).where("day is not null").checkpoint(), n)
+
+
 def taste_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of learned tastes, and of the mean score, on every tenth export line's rating.
 

@@ -218,8 +218,7 @@ WHERE path LIKE '/data/landing/title-events/' ||
 LANDED_LINES_SQL = """SELECT topic, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS dt, value
 FROM topic_records WHERE topic = 'title-events'"""
 
-SIMILAR_TITLES_SQL = f"""WITH {_RATINGS},
-norms AS (SELECT anime_id, sum(score::DOUBLE * score) AS xx FROM ratings GROUP BY anime_id),
+_SIMILARITIES = """norms AS (SELECT anime_id, sum(score::DOUBLE * score) AS xx FROM ratings GROUP BY anime_id),
 pairs AS (
   SELECT a.anime_id, b.anime_id AS similar_id, sum(a.score::DOUBLE * b.score) AS xy, count(*) AS n_common
   FROM ratings a JOIN ratings b ON a.user_name = b.user_name AND a.anime_id <> b.anime_id
@@ -229,9 +228,46 @@ scored AS (
   SELECT p.anime_id, similar_id, round(xy / (sqrt(n.xx) * sqrt(m.xx)), 9) AS similarity, n_common
   FROM pairs p JOIN norms n ON n.anime_id = p.anime_id JOIN norms m ON m.anime_id = similar_id
   WHERE n.xx > 0 AND m.xx > 0
-),
+)"""
+
+SIMILAR_TITLES_SQL = f"""WITH {_RATINGS}, {_SIMILARITIES},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY anime_id ORDER BY similarity DESC, similar_id) AS rank
   FROM scored WHERE similarity > 0
 )
 SELECT anime_id, rank, similar_id, similarity, n_common FROM ranked WHERE rank <= 15"""
+
+EXPLAINED_SUGGESTIONS_SQL = f"""WITH suggested AS ({RECOMMEND_BATCH_ALL_PROFILES_SQL}),
+{_RATINGS}, {_PROFILES}, {_SIMILARITIES},
+reasons AS (
+  SELECT s.file_name, s.anime_id, p.anime_id AS because_id, c.similarity, p.score AS my_score,
+         row_number() OVER (PARTITION BY s.file_name, s.anime_id ORDER BY c.similarity DESC, p.anime_id) AS reason_no
+  FROM suggested s JOIN profiles p ON p.file_name = s.file_name
+  JOIN scored c ON c.anime_id = s.anime_id AND c.similar_id = p.anime_id
+  WHERE c.similarity > 0
+)
+SELECT file_name, anime_id, reason_no, because_id, similarity, my_score FROM reasons WHERE reason_no <= 3"""
+
+WATCHED_NEXT_SQL = f"""WITH {_EXPORT_LINES},
+latest AS (
+  SELECT e.user_name, e.anime_id, arg_max(coalesce(w.my_finish_date, ''), e.line_no) AS day
+  FROM export_lines e JOIN watch_list_export w USING (line_no)
+  WHERE e.user_name <> '' AND e.anime_id IS NOT NULL AND e.score IS NOT NULL AND e.status = 2
+  GROUP BY e.user_name, e.anime_id
+),
+finished AS (
+  SELECT user_name, anime_id, TRY_CAST(day AS DATE) AS day FROM latest
+  WHERE regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND day >= '0001' AND TRY_CAST(day AS DATE) IS NOT NULL
+),
+days AS (
+  SELECT user_name, day, lead(day) OVER (PARTITION BY user_name ORDER BY day) AS next_day
+  FROM (SELECT DISTINCT user_name, day FROM finished)
+),
+before AS (SELECT f.user_name, f.anime_id, d.next_day FROM finished f JOIN days d USING (user_name, day) WHERE d.next_day IS NOT NULL),
+followed AS (SELECT anime_id, count(*) AS n_followed FROM before GROUP BY anime_id),
+counts AS (
+  SELECT b.anime_id, f.anime_id AS next_id, count(*) AS n_users
+  FROM before b JOIN finished f ON f.user_name = b.user_name AND f.day = b.next_day GROUP BY b.anime_id, f.anime_id
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY anime_id ORDER BY n_users DESC, next_id) AS rank FROM counts)
+SELECT anime_id, rank, next_id, n_users, n_users / n_followed AS share FROM ranked JOIN followed USING (anime_id) WHERE rank <= 15"""
