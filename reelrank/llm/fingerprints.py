@@ -2,7 +2,8 @@
 
 Every run of GRAM bytes is hashed; of every WINDOW neighbouring hashes the least is kept with its
 position, the rightmost of equal ones. Two texts that share GRAM + WINDOW - 1 bytes in a row therefore
-share a kept hash.
+share a kept hash. A text is taken CHUNK windows at a time, so that only its kept places grow with its
+length; a text of fewer than WINDOW hashes keeps the least of them.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 #: Bytes hashed together, neighbouring hashes of which one is kept (a power of two).
 GRAM, WINDOW = 16, 32
-#: Texts of fewer hashes keep one of every SHORT_WINDOW, which include all that a wider window would keep.
-SHORT, SHORT_WINDOW = 512, 4
+#: Windows whose hashes are held at once.
+CHUNK = 1 << 15
 #: Rows of the ordered table that one task pairs with their successors.
 ROWS_PER_BLOCK, MOST_BLOCKS = 2000, 4096
 
@@ -25,26 +26,23 @@ def winnowed(text: Column) -> Column:
 
     A text of fewer than GRAM bytes has one hash, that of the whole text; null and empty texts have none.
     """
-    return _bound(_bound(_bytes(text), _places), lambda p: _kept(p, F.size(p) < SHORT))
+    return _bound(_bytes(text), _winnow)
 
 
-def rewinnowed(known: Column, before: Column, text: Column, unchanged: Column) -> Column:
-    """winnowed(text) for a text whose first `unchanged` bytes are those of `before`, of which `known` has the kept places.
+def rewinnowed(known: Column, text: Column, unchanged: Column) -> Column:
+    """winnowed(text) for a text whose first `unchanged` bytes are those of a text with the kept places `known`.
 
     Only what stands in a window with changed bytes is computed anew.
     """
-    short = _starts(F.octet_length(text)) < SHORT
-    window = F.when(short, SHORT_WINDOW).otherwise(WINDOW)
-    alike = (_starts(F.octet_length(before)) < SHORT) == short
-    last = F.when(alike, F.greatest(unchanged - GRAM - window + 2, F.lit(0))).otherwise(0)
+    last = F.greatest(unchanged - GRAM - WINDOW + 2, F.lit(0))
 
     def joined(at: Column) -> Column:
-        skipped = F.greatest(at["last"] - at["window"] + 1, F.lit(0))
-        anew = _bound(_bound(F.substring(at["data"], skipped + 1, F.length(at["data"])), _places), lambda p: _kept(p, at["short"]))
+        skipped = F.greatest(at["last"] - WINDOW + 1, F.lit(0))
+        anew = _bound(F.substring(at["data"], skipped + 1, F.length(at["data"])), _winnow)
         moved = F.transform(anew, lambda p: p - skipped)
         return F.concat(F.filter(known, lambda p: _position(p) <= at["last"]), F.filter(moved, lambda p: _position(p) > at["last"]))
 
-    return _bound(F.struct(_bytes(text).alias("data"), last.alias("last"), window.alias("window"), short.alias("short")), joined)
+    return _bound(F.struct(_bytes(text).alias("data"), last.alias("last")), joined)
 
 
 def _bytes(text: Column) -> Column:
@@ -59,21 +57,30 @@ def _position(place: Column) -> Column:
     return F.lit((1 << 32) - 1) - place.bitwiseAND(F.lit((1 << 32) - 1))
 
 
-def _kept(places: Column, short: Column) -> Column:
-    return F.when(short, _least(places, SHORT_WINDOW)).otherwise(_least(places, WINDOW))
+def _winnow(data: Column) -> Column:
+    """The kept places of a binary value, from chunks that overlap by a window."""
+    windows = F.greatest(_starts(F.length(data)) - WINDOW + 1, F.lit(1))
+    firsts = F.when(F.length(data) > 0, F.sequence(F.lit(1), windows, F.lit(CHUNK))).otherwise(F.array().cast("array<int>"))
 
+    def chunk(first: Column) -> Column:
+        own = F.substring(data, first, F.lit(CHUNK + WINDOW + GRAM - 2))
+        return _least(_bound(own, lambda part: _places(part, first - 1)))
 
-def _places(data: Column) -> Column:
-    starts = F.when(F.length(data) > 0, F.sequence(F.lit(1), _starts(F.length(data)))).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.flatten(F.transform(firsts, chunk)))
+
+
+def _places(data: Column, before: Column) -> Column:
+    """Every place of a chunk that `before` bytes of its text come before."""
     return F.transform(
-        starts, lambda i: F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.substring(data, i, GRAM)), 33), 32) + (F.lit((1 << 32) - 1) - i)
+        F.sequence(F.lit(1), _starts(F.length(data))),
+        lambda i: F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.substring(data, i, GRAM)), 33), 32) + (F.lit((1 << 32) - 1) - before - i),
     )
 
 
-def _least(places: Column, window: int) -> Column:
-    """The distinct least values of every `window` neighbours, from those of windows half as wide."""
+def _least(places: Column) -> Column:
+    """The distinct least values of every WINDOW neighbours, from those of windows half as wide."""
     width = 1
-    while width < window:
+    while width < WINDOW:
         places = _bound(places, _pairs(width))
         width *= 2
     return F.array_distinct(places)
@@ -82,11 +89,7 @@ def _least(places: Column, window: int) -> Column:
 def _pairs(step: int) -> Callable[[Column], Column]:
     """The lesser of each value and the one `step` places on; the least of all if there are no more places."""
     cut = lambda p, first: F.slice(p, F.lit(first), F.size(p) - step)
-    return lambda p: F.when(F.size(p) > step, F.zip_with(cut(p, 1), cut(p, 1 + step), lambda a, b: F.least(a, b))).otherwise(_only_least(p))
-
-
-def _only_least(places: Column) -> Column:
-    return F.when(F.size(places) > 0, F.array(F.array_min(places))).otherwise(places)
+    return lambda p: F.when(F.size(p) > step, F.zip_with(cut(p, 1), cut(p, 1 + step), lambda a, b: F.least(a, b))).otherwise(F.array(F.array_min(p)))
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -107,15 +110,8 @@ def as_string(kept: Column) -> Column:
     return F.array_join(F.transform(kept, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
 
 
-def comparable(places: Column, text: Column, other: Column) -> Column:
-    """The hashes of a text's kept places, or of those that WINDOW keeps if only the other text is kept at that width."""
-    finer = (_starts(F.octet_length(text)) < SHORT) & (_starts(F.octet_length(other)) >= SHORT)
-    wide = _bound(_bound(_bytes(text), _places), lambda p: _least(p, WINDOW))
-    return hashes(F.when(finer, wide).otherwise(places))
-
-
 def likeness(a: Column, b: Column) -> Column:
-    """Shared hashes over all hashes of two fingerprints of one width (see `comparable`); two empty ones are alike."""
+    """Shared hashes over all hashes of two fingerprints; two empty ones are alike."""
     every = F.size(F.array_union(a, b))
     return F.when(every > 0, F.size(F.array_intersect(a, b)) / every).otherwise(1.0)
 

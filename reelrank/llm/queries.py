@@ -12,7 +12,7 @@ from reelrank.llm import language_model, quality, secrets
 from reelrank.llm.alignment import align_tokens
 from reelrank.llm.decontamination import contaminated
 from reelrank.llm.filter_audit import audit_filters
-from reelrank.llm.fingerprints import as_string, comparable, hashes, likeness, rewinnowed, winnowed, with_next
+from reelrank.llm.fingerprints import as_string, hashes, likeness, positions, rewinnowed, winnowed, with_next
 from reelrank.llm.language import identify, page_records, train_text_model
 from reelrank.llm.licences import scan_licences
 from reelrank.llm.near_duplicates import near_duplicates
@@ -96,13 +96,13 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     replaced = F.floor(n / 4).cast("int")
     unchanged = F.substring("text", F.lit(1), n - replaced)
     edited = pairs.withColumn("edited", F.concat(unchanged, F.substring("next_text", F.lit(1), replaced)))
-    again = rewinnowed(F.col("places"), F.col("text"), F.col("edited"), F.octet_length(unchanged))
+    again = rewinnowed(F.col("places"), F.col("edited"), F.octet_length(unchanged))
     edited = edited.withColumn("edited_places", again)
-    near = lambda other, places: likeness(comparable(F.col("places"), F.col("text"), F.col(other)), comparable(F.col(places), F.col(other), F.col("text")))
+    near = lambda places: likeness(hashes(F.col("places")), hashes(F.col(places)))
     return edited.select(
         "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         as_string(hashes(F.col("places"))).alias("fingerprint"), as_string(hashes(F.col("edited_places"))).alias("edited_fingerprint"),
-        near("edited", "edited_places").alias("near_edited"), near("next_text", "next_places").alias("near_next"),
+        near("edited_places").alias("near_edited"), near("next_places").alias("near_next"), positions(F.col("places")).alias("positions"),
     )
 
 

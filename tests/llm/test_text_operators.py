@@ -5,6 +5,7 @@ import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -51,33 +52,29 @@ def test_benchmark_items_are_found_and_others_not(spark):
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
-def test_winnowing_keeps_the_least_hash_of_every_window(spark):
+def plain_winnowing(text):
+    """(hash, position) kept of a text, window by window."""
+    data = (text or "").encode()
+    grams = [(xxhash.xxh64(data[i : i + fp.GRAM], seed=42).intdigest() >> 33, -i - 1) for i in range(max(1, len(data) - fp.GRAM + 1))] if data else []
+    kept = {min(grams[i : i + fp.WINDOW]) for i in range(max(1, len(grams) - fp.WINDOW + 1))} if grams else set()
+    return [(h, -p) for h, p in sorted(kept, key=lambda x: -x[1])]
+
+
+@pytest.mark.parametrize("chunk", [fp.CHUNK, 50])
+def test_winnowing_keeps_the_least_hash_of_every_window(spark, monkeypatch, chunk):
+    monkeypatch.setattr(fp, "CHUNK", chunk)
     rng = random.Random(1)
-    long = "".join(rng.choice("abc é") for _ in range(900))
-    texts = [None, "", "short", "q" * 700, long]
+    texts = [None, "", "short", "q" * 700, *("".join(rng.choice("abc é") for _ in range(n)) for n in (15, 16, 17, 40, 46, 47, 48, 81, 130, 900))]
     rows = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumn("places", fp.winnowed(F.col("text")))
-    kept = {r.doc_id: r.places for r in rows.collect()}
-    assert kept[0] == kept[1] == [] and len(kept[2]) == 1
-    positions = sorted((1 << 32) - 1 - (p & (1 << 32) - 1) for p in kept[4])
-    assert max(b - a for a, b in zip(positions, positions[1:], strict=False)) <= fp.WINDOW and positions[0] <= fp.WINDOW
-    edited = F.lit(long[:600] + "some other end " * 20)
-    again = rows.where("doc_id = 4").select(
-        fp.rewinnowed(F.col("places"), F.col("text"), edited, F.lit(len(long[:600].encode()))).alias("a"), fp.winnowed(edited).alias("b")
-    ).first()
-    assert again.a == again.b
-
-
-def test_fingerprints_of_different_widths_are_compared_at_one(spark, monkeypatch):
-    rng = random.Random(3)
-    long = "".join(rng.choice("abcdefgh ") for _ in range(527))
-    texts = [long[:526], long[:300], long[:40], "short", ""]
-    rows = spark.createDataFrame([(t, long) for t in texts], "a string, b string").withColumns({"p": fp.winnowed(F.col("a")), "q": fp.winnowed(F.col("b"))})
-    a, b = fp.comparable(F.col("p"), F.col("a"), F.col("b")), fp.comparable(F.col("q"), F.col("b"), F.col("a"))
-    got = rows.select("a", a.alias("kept"), fp.likeness(a, b).alias("likeness")).collect()
-    assert got[0].likeness > 0.9
-    monkeypatch.setattr(fp, "SHORT", 0)
-    wide = {r.a: r.kept for r in rows.select("a", fp.hashes(fp.winnowed(F.col("a"))).alias("kept")).collect()}
-    assert {r.a: r.kept for r in got} == wide
+    unchanged = F.substring("text", F.lit(1), F.floor(F.length("text") * 2 / 3).cast("int"))
+    edited = F.concat(unchanged, F.lit("some other end " * 3))
+    again = fp.rewinnowed(F.col("places"), edited, F.octet_length(unchanged))
+    signed = lambda places: list(zip(*places, strict=True))
+    both = lambda places: F.array(fp.hashes(places).cast("array<long>"), fp.positions(places))
+    for r in rows.select("text", edited.alias("edited"), both(F.col("places")).alias("kept"), both(again).alias("again")).collect():
+        assert signed(r.kept) == plain_winnowing(r.text)
+        if r.text is not None:
+            assert signed(r.again) == plain_winnowing(r.edited)
 
 
 def test_next_rows_in_the_order_of_ids(spark, monkeypatch):
