@@ -37,6 +37,9 @@ TABLES = {
     # time of the update that set its score (NULL for rows never updated).
     "live_ratings": ("user_name string, anime_id bigint, score bigint, updated_at timestamp", None),
     "live_updates": ("user_name string, anime_id bigint, score bigint, updated_at timestamp", None),
+    # Who completed a title on which day, and each day's fastest growing titles.
+    "watched": ("user_name string, anime_id bigint, dt date", None),
+    "trending": ("dt date, rank int, anime_id bigint, n_users bigint, n_before bigint", None),
 }
 
 
