@@ -10,6 +10,9 @@ Tables:
 * ``profile``     - ``file_name string, anime_id bigint, score bigint``
 * ``live_ratings`` - the ratings plus ``updated_at``, the base of a stream's upserts
 * ``live_updates`` - the updates a stream has appended since that base was written
+* ``watch_list_export``, ``landing_lines``, ``profile_exports`` - raw inputs kept for
+  later: the ratings export, the landed lines and the list exports, the last two
+  with one partition for each of their files
 
 Tables are created when absent. A table that is rebuilt from a query reading
 the same table is written as a new version folder first and only then
@@ -23,10 +26,13 @@ day touches no other day.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.session import delete_folder
+from reelrank.schemas import EXPORT_COLUMNS
+from reelrank.session import delete_folder, list_dir
 
 TABLES = {
     "ratings": ("user_name string, anime_id bigint, score bigint", None),
@@ -40,9 +46,20 @@ TABLES = {
     # Who completed a title on which day, and each day's fastest growing titles.
     "watched": ("user_name string, anime_id bigint, dt date", None),
     "trending": ("dt date, rank int, anime_id bigint, n_users bigint, n_before bigint", None),
+    "watch_list_export": ("line_no bigint, " + ", ".join(f"{c} string" for c in EXPORT_COLUMNS), None),
+    "landing_lines": ("line_no int, line string, path string", "path"),
+    "profile_exports": ("xml string, file_name string", "file_name"),
 }
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _part(column: str, value: str) -> str:
+    return f"PARTITION ({column} = {_text(value)})"
+
+
 class Warehouse:
     """Catalog database ``database`` whose table data lives under ``root``."""
 
@@ -50,7 +67,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self._current: dict[str, str] = {}
+        self._current: dict[str | tuple[str, str], str] = {}
         self._replaced: list[str] = []
 
     def name(self, table: str) -> str:
@@ -86,6 +103,29 @@ class Warehouse:
         self._current[table] = target
         return self.table(table)
 
+    def replace_parts(self, table: str, rows: DataFrame, parts: Iterable = ()) -> None:
+        """Replace the partitions ``parts`` of a table by ``rows``, and add those that ``rows`` has besides.
+
+        ``rows`` may read the table itself: the partitions are repointed only
+        after all rows are written, and those without rows are dropped. Other
+        partitions stay as they are.
+        """
+        columns, column = [c.split(" ")[0] for c in TABLES[table][0].split(", ")], TABLES[table][1]
+        target = f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"
+        rows.select(*columns).write.mode("errorifexists").partitionBy(column).parquet(target)
+        written = {unquote(f.split("=", 1)[1]): f"{target}/{f}" for f in list_dir(self.spark, target) if "=" in f}
+        old = {str(p) for p in parts}
+        added = [f"{_part(column, p)} LOCATION {_text(written[p])}" for p in sorted(written.keys() - old)]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {' '.join(added)}")
+        for part in sorted(old):
+            change = f"{_part(column, part)} SET LOCATION {_text(written[part])}" if part in written else f"DROP {_part(column, part)}"
+            self.spark.sql(f"ALTER TABLE {self.name(table)} {change}")
+            if (table, part) in self._current:
+                self._replaced.append(self._current.pop((table, part)))
+        self._current |= {(table, part): folder for part, folder in written.items()}
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
+
     def remove_old_versions(self) -> int:
         """Delete the table versions that this object wrote and has since replaced; returns their number.
 
@@ -127,10 +167,13 @@ class Warehouse:
 
     def add_days(self, days: list[str]) -> None:
         """Make files put into the daily table's partition folders of these days visible."""
-        if days:
-            parts = " ".join(f"PARTITION (dt = DATE '{day}')" for day in sorted(days))
+        # adding a day again would point it back at its first folder
+        known = {r["partition"] for r in self.spark.sql(f"SHOW PARTITIONS {self.name('daily')}").collect()}
+        new = [day for day in sorted(days) if f"dt={day}" not in known]
+        if new:
+            parts = " ".join(f"PARTITION (dt = DATE '{day}')" for day in new)
             self.spark.sql(f"ALTER TABLE {self.name('daily')} ADD IF NOT EXISTS {parts}")
-            self.spark.catalog.refreshTable(f"{self.database}.daily")
+        self.spark.catalog.refreshTable(f"{self.database}.daily")
 
     def take_over_daily(self, rows: DataFrame) -> None:
         """Take over an existing daily table (``rows`` with ``dt``) in one job.
@@ -144,9 +187,10 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name('daily')} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(f"{self.database}.daily")
 
-    def location(self, table: str) -> str:
-        """The folder a table currently points at."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+    def location(self, table: str, part: str | None = None) -> str:
+        """The folder a table, or one of its partitions, currently points at."""
+        spec = "" if part is None else f" {_part(TABLES[table][1], part)}"
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}{spec}").collect()
         return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
 
