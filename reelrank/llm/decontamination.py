@@ -1,9 +1,10 @@
 """Finds benchmark items inside documents by SimHash fingerprints of item-sized windows.
 
 Only stretches of a document that share a shingle with the benchmark can hold an item. There, every
-window as long as an item gets a 64-bit SimHash of its words. Fingerprints within RADIUS bits agree
-in one of RADIUS + 1 blocks at least, so looking each block up finds every item within the radius;
-the weighted similarity of the shingles then decides.
+window as long as an item gets a 64-bit SimHash of its words. An index over four blocks of the items'
+fingerprints is probed at a small distance in each block. Two fingerprints that lie further apart in
+every block differ in more than RADIUS bits, so this finds every item within the radius; the weighted
+similarity of the shingles then decides.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ RADIUS = 20
 #: Benchmark items held by a task at once; a larger benchmark is searched in several passes.
 ITEMS_AT_ONCE = 20_000
 
-_EDGES = np.linspace(0, 64, RADIUS + 2).astype(int)
+#: The distance probed in each block of 16 bits; one more in every block is RADIUS + 1 in all.
+BLOCK_RADII = (4, 4, 4, 5)
+
+_CHANGES = [np.flatnonzero(np.bitwise_count(np.arange(1 << 16)) <= radius) for radius in BLOCK_RADII]
 
 
 def _votes(words: np.ndarray) -> np.ndarray:
@@ -42,8 +46,30 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
 
 
+class HammingIndex:
+    """Finds the fingerprints within RADIUS bits of another."""
+
+    def __init__(self, fingerprints: np.ndarray):
+        self.fingerprints = fingerprints
+        self.blocks = []
+        for keys in fingerprints.view(np.uint16).reshape(-1, len(BLOCK_RADII)).T:
+            order = np.argsort(keys, kind="stable")
+            self.blocks.append((order, np.searchsorted(keys[order], np.arange((1 << 16) + 1))))
+
+    def near(self, value: np.uint64) -> np.ndarray:
+        """The places of all fingerprints within the radius, ascending."""
+        found = np.zeros(len(self.fingerprints), bool)
+        for key, changes, (order, starts) in zip(np.array([value]).view(np.uint16).tolist(), _CHANGES, self.blocks, strict=True):
+            keys = changes ^ key
+            first, count = starts[keys], starts[keys + 1] - starts[keys]
+            first, count = first[count > 0], count[count > 0]
+            found[order[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]] = True
+        places = np.flatnonzero(found)
+        return places[np.bitwise_count(self.fingerprints[places] ^ value) <= RADIUS]
+
+
 class _Items:
-    """A benchmark block: shingles, fingerprints and block tables by item length."""
+    """A benchmark block: shingles, lengths and indexed fingerprints of its items."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, k: int):
         self.k, self.ids, self.shingles = k, ids.to_pylist(), []
@@ -56,11 +82,8 @@ class _Items:
                 lengths.append(len(own))
                 fingerprints.append(_fingerprints(_votes(own)[-1:])[0] if len(own) else 0)
                 self.shingles.append(hashes[cuts[i] : cuts[i + 1]])
-        self.fingerprints = np.array(fingerprints, np.uint64)
-        self.tables = defaultdict(lambda: [defaultdict(list) for _ in _EDGES[1:]])
-        for i, n in enumerate(lengths):
-            for table, key in zip(self.tables[n] if n >= k else (), self.blocks(self.fingerprints[i]), strict=False):
-                table[key].append(i)
+        self.index = HammingIndex(np.array(fingerprints, np.uint64))
+        self.lengths = np.array(lengths, np.int64)
         #: items of fewer than k words: the hash of the whole sequence, by length
         self.short = defaultdict(lambda: defaultdict(list))
         for i, n in enumerate(lengths):
@@ -68,11 +91,6 @@ class _Items:
                 self.short[n][int(self.shingles[i][0])].append(i)
         self.all = np.unique(np.concatenate([s for s, n in zip(self.shingles, lengths, strict=True) if n >= k] or [np.zeros(0, np.uint64)]))
 
-    @staticmethod
-    def blocks(fingerprint: np.uint64) -> list[int]:
-        value = int(fingerprint)
-        return [value >> int(a) & (1 << int(b - a)) - 1 for a, b in zip(_EDGES, _EDGES[1:], strict=False)]
-
     def copies(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, first word, words) for the first exact copy of each short item in each text."""
         for n, items in self.short.items():
@@ -89,7 +107,7 @@ class _Items:
         """For each item found in a text its best (similarity, -first word, words)."""
         found: dict[int, tuple[float, int, int]] = {}
         votes, seen = _votes(words), {}
-        for n, tables in self.tables.items():
+        for n in np.unique(self.lengths[self.lengths >= self.k]).tolist():
             if n > len(words) * 2:
                 continue
             size = min(n, len(words))
@@ -101,10 +119,9 @@ class _Items:
                 continue
             prints = _fingerprints(votes[starts + size] - votes[starts])
             for start, value in zip(starts.tolist(), prints, strict=True):
-                if (value, n) not in seen:
-                    near = np.array(sorted({i for t, key in zip(tables, self.blocks(value), strict=True) for i in t.get(key, ())}), int)
-                    seen[value, n] = near[np.bitwise_count(self.fingerprints[near] ^ value) <= RADIUS] if len(near) else near
-                for i in seen[value, n].tolist():
+                if value not in seen:
+                    seen[value] = self.index.near(value)
+                for i in seen[value][self.lengths[seen[value]] == n].tolist():
                     score = weighted_similarity(hashes[start : start + size - self.k + 1], self.shingles[i])
                     if score >= least:
                         found[i] = max(found.get(i, (0.0, 0, 0)), (score, -start, size))

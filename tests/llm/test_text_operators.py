@@ -4,6 +4,7 @@ import random
 import struct
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from reelrank.llm import language, language_model, licences, packing, quality, queries, secrets
 from reelrank.llm import fingerprints as fp
-from reelrank.llm.decontamination import contaminated
+from reelrank.llm.decontamination import RADIUS, HammingIndex, contaminated
 from reelrank.llm.queries import tokenizer_file
 
 DOCS = "doc_id long, text string"
@@ -52,6 +53,40 @@ def test_benchmark_items_are_found_and_others_not(spark):
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_hamming_index_finds_all_within_the_radius():
+    rng = np.random.default_rng(3)
+    items = rng.integers(0, 1 << 64, 3000, np.uint64)
+    index = HammingIndex(np.concatenate([items, items[:5]]))
+    for i in range(200):
+        flips = rng.choice(64, i % (RADIUS + 3), replace=False).astype(np.uint64)
+        value = items[i] ^ np.bitwise_or.reduce(np.uint64(1) << flips, initial=np.uint64(0))
+        assert index.near(value).tolist() == np.flatnonzero(np.bitwise_count(index.fingerprints ^ value) <= RADIUS).tolist()
+    assert not len(HammingIndex(items[:0]).near(items[0]))
+
+
+def test_benchmark_search_equals_a_comparison_of_all_windows(spark):
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(300)}" for _ in range(n)]
+    items = [words(rng.randrange(5, 60)) for _ in range(30)]
+    texts = []
+    for item in items * 3:  # words cut off at the ends, at times one changed
+        own = item[rng.randrange(3) : len(item) - rng.randrange(3)]
+        if rng.random() < 0.3:
+            own[rng.randrange(len(own))] = rng.choice([*own, "new"])
+        texts.append(words(rng.randrange(40)) + own + words(rng.randrange(40)))
+    shingles = lambda t: Counter(tuple(t[i : i + 5]) for i in range(max(1, len(t) - 4)))
+
+    def best(text, item):
+        size, want = min(len(item), len(text)), shingles(item)
+        windows = [shingles(text[i : i + size]) for i in range(len(text) - size + 1)]
+        return max((w & want).total() / (w | want).total() for w in windows)
+
+    frame = lambda rows, schema: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], schema)
+    got = {(r.id, int(r.item_id)): r.similarity for r in contaminated(frame(texts, DOCS), frame(items, "item_id long, text string")).collect()}
+    want = {(d, i): best(text, item) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert got == pytest.approx({pair: x for pair, x in want.items() if x >= 0.8}) and len(got) > 20
+
+
 def plain_winnowing(text):
     """(hash, position) kept of a text, window by window."""
     data = (text or "").encode()
