@@ -89,7 +89,23 @@ class _Items:
         for i, n in enumerate(lengths):
             if 0 < n < k:
                 self.short[n][int(self.shingles[i][0])].append(i)
-        self.all = np.unique(np.concatenate([s for s, n in zip(self.shingles, lengths, strict=True) if n >= k] or [np.zeros(0, np.uint64)]))
+        #: every shingle of the longer items with the lengths of the items that hold it, by shingle
+        own = [(np.full(len(s), n), s) for s, n in zip(self.shingles, lengths, strict=True) if n >= k] or [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        sizes, held = (np.concatenate(x) for x in zip(*own, strict=True))
+        order = np.lexsort((sizes, held))
+        sizes, held = sizes[order], held[order]
+        fresh = np.append(True, (sizes[1:] != sizes[:-1]) | (held[1:] != held[:-1]))[: len(held)]
+        self.held, self.held_by = held[fresh], sizes[fresh]
+        self.all = np.unique(held)
+
+    def hits_by_length(self, hashes: np.ndarray, hits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each item length the places, ascending, whose shingle an item of that length holds."""
+        first = np.searchsorted(self.held, hashes[hits])
+        count = np.searchsorted(self.held, hashes[hits], "right") - first
+        lengths = self.held_by[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        places = np.repeat(hits, count)
+        for n in np.unique(lengths).tolist():
+            yield n, places[lengths == n]
 
     def copies(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, first word, words) for the first exact copy of each short item in each text."""
@@ -107,14 +123,16 @@ class _Items:
         """For each item found in a text its best (similarity, -first word, words)."""
         found: dict[int, tuple[float, int, int]] = {}
         votes, seen = _votes(words), {}
-        for n in np.unique(self.lengths[self.lengths >= self.k]).tolist():
+        for n, own in self.hits_by_length(hashes, hits):
             if n > len(words) * 2:
                 continue
             size = min(n, len(words))
             need = int(np.ceil(least * (n - self.k + 1)))
-            # a window of the item's length needs so many of the benchmark's shingles
-            inside = np.searchsorted(hits, np.arange(len(words) - size + 1) + size - self.k + 1) - np.searchsorted(hits, np.arange(len(words) - size + 1))
-            starts = np.flatnonzero(inside >= need)
+            if len(own) < need:
+                continue
+            # a window of the item's length needs so many shingles of items of that length
+            first = np.arange(len(words) - size + 1)
+            starts = np.flatnonzero(np.searchsorted(own, first + size - self.k + 1) - np.searchsorted(own, first) >= need)
             if not len(starts):
                 continue
             prints = _fingerprints(votes[starts + size] - votes[starts])
