@@ -56,3 +56,14 @@ def test_daily_refresh_ranks_the_merged_ratings(spark, landing, monkeypatch):
     for _ in range(2):  # running the day again changes nothing
         got = {r.anime_id: r.rate for r in daily.daily_refresh(spark, wh, landing, "26-04-15", profile, TOPIC).collect()}
         assert got == pytest.approx(want) and set(got) == {2, 5, 6}
+
+
+def test_overlap_report_is_the_same_in_many_blocks(spark, tmp_path):
+    """Made-up exports and ratings; each block holds few of the profiles."""
+    entry = "<anime><series_animedb_id>{}</series_animedb_id><my_score>{}</my_score><my_status>Completed</my_status></anime>"
+    exports = [(f"f{p}", "<list>" + "".join(entry.format((p * 3 + i) % 11, i) for i in range(p)) + "</list>") for p in range(6)]
+    spark.createDataFrame(exports, "file_name string, xml string").write.parquet(str(tmp_path / "profile_exports.parquet"))
+    spark.createDataFrame([(f"u{i % 7}", i % 11, i % 10) for i in range(70)], "user_name string, anime_id bigint, score bigint") \
+        .write.parquet(str(tmp_path / "stored_ratings.parquet"))
+    whole, blocks = (sorted(map(tuple, warehouse_jobs.neighbour_overlap_report(spark, str(tmp_path), 3, size).collect())) for size in (10**9, 20))
+    assert blocks == whole and len(whole) == 6 and whole[0][1:] == (0, 0, 0, 0) and whole[5][1] == 7
