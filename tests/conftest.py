@@ -5,6 +5,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from landed_lines import DAY1, DAY2, TOPIC
+
 TABLES = ["watch_list_export", "topic_records", "landing_lines", "daily_scores",
           "stored_ratings", "profile_exports", "profile_lists"]
 
@@ -50,19 +52,6 @@ def normalise(rows) -> list[tuple]:
     return sorted((tuple(cell(v) for v in r) for r in rows), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
-TOPIC = "title-events"
-# Landed bodies made up for the test, including blank, repeated, invalid and cut-off lines.
-DAY1 = ['{"user_name": "ann", "anime_id": 1, "score": 5, "status": 2}',
-        '{"user_name": "ann", "anime_id": 1, "score": 7, "status": 2}',
-        "",
-        '{"user_name": "bob", "anime_id": 2, "score": 4, "status": 2}',
-        '{"user_name": "bob", "anime_id": 2, "score": 4, "status": 2}',
-        "not json"]
-DAY2 = ['{"user_name": "ann", "anime_id": 1, "score": 3, "status": 2}',
-        '{"user_name": "cat", "anime_id": 3, "score": 9, "status": 6}',
-        '{"user_name": "cat", "anime_id": 3, "sco']
-
-
 def _land(root, day, name, lines):
     folder = os.path.join(root, TOPIC, day)
     os.makedirs(folder, exist_ok=True)

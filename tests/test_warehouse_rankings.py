@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from conftest import DAY1, TOPIC
+from landed_lines import DAY1, TOPIC
 from reelrank.plans import daily, warehouse_jobs
 from reelrank.plans.warehouse import open_warehouse
 
