@@ -103,3 +103,16 @@ def test_bodies_with_more_than_one_value_are_invalid(spark):
     bodies = [event % "5.0", event % "1e3", event % '"a"' + " x", (event % '"a"') * 2, event % '"a"' + "}", f" {event % '"a"'} "]
     rows = decode_frame(spark.createDataFrame(list(enumerate(bodies)), "i int, b string"), "b", ["i"]).sort("i").collect()
     assert [r.user_name for r in rows] == ["5.0", "1e3", None, None, None, "a"]
+
+
+def test_braces_in_and_after_an_object(spark):
+    # bodies made up for the test
+    fields = '"anime_id": 1, "score": 5, "status": 2'
+    bodies = {
+        f'{{"user_name": "a}}b{{", {fields}}}': True, f' {{"user_name": "a", {fields}}}\r\n': True,
+        f'{{"user_name": "a", {fields}}} 1': False, f'{{"user_name": "a", {fields}}}, "b": 1': False,
+        f'{{"user_name": "a", {fields}}}{{}}': False, f'{{"user_name": "a", {fields}}}\x0b': False,
+        f'{{"user_name": "a}}", {fields}': False, f'{{"user_name": "a", {fields}, "more": {{"b": [1]}}}}': True,
+    }
+    rows = decode_frame(spark.createDataFrame([(b,) for b in bodies], "body string"), "body", ["body"]).collect()
+    assert {r["body"]: r["valid"] for r in rows} == bodies
