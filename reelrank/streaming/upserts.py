@@ -10,8 +10,9 @@ updated) take any update. Because "latest wins" is order-free, the final table d
 on batch boundaries, arrival order or restarts, and a batch replayed after a
 failure changes nothing.
 
-After a batch that changed the ratings, ``refresh`` can rebuild the
-suggestions table from the new ratings.
+After a batch that changed the ratings, ``suggestions_refresher`` can rebuild
+the suggestions table from the new ratings. It merges only what the ranking
+reads: the ratings of the profile's titles and those of the nearest users.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.plans.warehouse import Warehouse
-from reelrank.plans.warehouse_jobs import warehouse_ranking
 from reelrank.functions.codec import decode_frame
+from reelrank.operators import recommend as rec
+from reelrank.operators.ratings import stored_ratings
+from reelrank.operators.sizing import broadcast_bounded
+from reelrank.plans.warehouse import Warehouse
 from reelrank.schemas import COMPLETED
 
 KEYS = ["user_name", "anime_id"]
@@ -68,9 +71,15 @@ def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def current_ratings(wh: Warehouse) -> DataFrame:
-    """The live ratings with every appended update applied."""
-    return apply_updates(wh.table("live_ratings"), latest_updates(wh.table("live_updates")))
+def current_ratings(wh: Warehouse, only: DataFrame | None = None) -> DataFrame:
+    """The live ratings with every appended update applied.
+
+    ``only`` limits them to its users or titles, given as ``user_name`` or ``anime_id``.
+    """
+    base, updates = wh.table("live_ratings"), wh.table("live_updates")
+    if only is not None:
+        base, updates = (rows.join(only, only.columns, "left_semi") for rows in (base, updates))
+    return apply_updates(base, latest_updates(updates))
 
 
 def fold_updates(wh: Warehouse) -> DataFrame:
@@ -90,24 +99,24 @@ def start_live_ratings(wh: Warehouse, base: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("updated_at")))
 
 
-def _batch_writer(wh: Warehouse, after: Callable[[DataFrame], None] | None):
+def _batch_writer(wh: Warehouse, after: Callable[[], None] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         updates = completed_updates(batch)
         if updates.isEmpty():
             return
         wh.append("live_updates", updates)
         if after is not None:
-            after(current_ratings(wh))
+            after()
 
     return write
 
 
 def upsert_stream(messages: DataFrame, wh: Warehouse, checkpoint: str,
-                  after: Callable[[DataFrame], None] | None = None,
+                  after: Callable[[], None] | None = None,
                   available_now: bool = True) -> StreamingQuery:
     """Start upserting a message stream into the live ratings; resumes from ``checkpoint``.
 
-    ``after`` is called with the current ratings after every batch that changed it.
+    ``after`` is called after every batch that changed them.
     """
     writer = messages.writeStream.foreachBatch(_batch_writer(wh, after)) \
         .option("checkpointLocation", checkpoint)
@@ -115,9 +124,18 @@ def upsert_stream(messages: DataFrame, wh: Warehouse, checkpoint: str,
     return writer.start()
 
 
-def suggestions_refresher(wh: Warehouse, profile: DataFrame, k: int = 10_000) -> Callable[[DataFrame], None]:
+def live_ranking(wh: Warehouse, profile: DataFrame, k: int = 10_000) -> DataFrame:
+    """``warehouse_ranking`` of the current ratings: ``anime_id, rate``."""
+    profile = rec.mark_profile(profile.select("anime_id", "score"))
+    shared = stored_ratings(current_ratings(wh, profile.select("anime_id")))
+    near = rec.nearest_users(rec.similarities(rec.overlap_moments(shared, profile), rec.WAREHOUSE), k).checkpoint()
+    own = stored_ratings(current_ratings(wh, broadcast_bounded(near.select("user_name"), k)))
+    return rec.top_titles(rec.score_titles(own, near, profile, rec.WAREHOUSE, k), None).withColumnRenamed("rating", "rate")
+
+
+def suggestions_refresher(wh: Warehouse, profile: DataFrame, k: int = 10_000) -> Callable[[], None]:
     """A callback that rebuilds the suggestions table from the live ratings."""
-    def refresh(ratings: DataFrame) -> None:
-        wh.replace("suggestions", warehouse_ranking(ratings.drop("updated_at"), profile, k))
+    def refresh() -> None:
+        wh.replace("suggestions", live_ranking(wh, profile, k))
 
     return refresh
