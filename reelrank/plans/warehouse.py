@@ -50,6 +50,8 @@ TABLES = {
     "landing_lines": ("line_no int, line string, path string", "path"),
     "profile_exports": ("xml string, file_name string", "file_name"),
 }
+#: Tables with one partition for each file of raw input.
+PART_PER_FILE = ("landing_lines", "profile_exports")
 
 
 def _text(value: str) -> str:
@@ -109,10 +111,18 @@ class Warehouse:
         ``rows`` may read the table itself: the partitions are repointed only
         after all rows are written, and those without rows are dropped. Other
         partitions stay as they are.
+
+        Where each partition is a single file of raw input, its rows are first
+        brought together, so that the number of stored files doesn't grow with
+        the number of tasks as well.
         """
         columns, column = [c.split(" ")[0] for c in TABLES[table][0].split(", ")], TABLES[table][1]
         target = f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"
-        rows.select(*columns).write.mode("errorifexists").partitionBy(column).parquet(target)
+        if table in PART_PER_FILE:
+            rows = rows.repartition(column)
+        # tasks put their files in place themselves: nobody reads the new folder before all are done
+        rows.select(*columns).write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", 2) \
+            .partitionBy(column).parquet(target)
         written = {unquote(f.split("=", 1)[1]): f"{target}/{f}" for f in list_dir(self.spark, target) if "=" in f}
         old = {str(p) for p in parts}
         added = [f"{_part(column, p)} LOCATION {_text(written[p])}" for p in sorted(written.keys() - old)]

@@ -71,6 +71,12 @@ def test_people_are_deleted_everywhere_and_others_stay(wh):
     assert forget_users(wh, ASKED).count() == 0
 
 
+def test_a_landed_file_is_stored_once_however_many_tasks_hold_its_lines(spark, wh):
+    lines = spark.range(0, 400, 1, 8).selectExpr("'d/' || id % 3 path", "int(id) line_no", "'' line")
+    wh.replace_parts("landing_lines", lines)
+    assert len({f for f in _files(wh, "landing_lines") if "path=d" in f}) == 3
+
+
 def test_old_versions_last_until_they_are_removed(wh):
     old = wh.table("daily").where("dt = DATE '2026-04-20'").select("user_name")
     folder = wh.location("daily", "2026-04-20")
