@@ -22,7 +22,9 @@ RANK, ITERATIONS, REGULARISATION, SEED = 8, 6, 1.0, 7
 #: Ratings at the mean that every title and user is taken to have besides its own.
 PRIOR = 25
 #: Titles that a task holds at once, and users it compares with them at once.
-TITLES_AT_ONCE, USERS_AT_ONCE = 50_000, 128
+TITLES_AT_ONCE, USERS_AT_ONCE = 50_000, 16
+#: Users of one task. Their rows are small and their work is not, so tasks aren't sized by bytes.
+USERS_IN_TASK = 4_000
 
 
 class Tastes(NamedTuple):
@@ -85,11 +87,12 @@ def prediction_errors(ratings: DataFrame, hidden: Column) -> DataFrame:
 def suggest_unseen(ratings: DataFrame, tastes: Tastes, n: int) -> DataFrame:
     """The ``n`` titles with the highest prediction for every user among those they haven't rated.
 
-    Users stay where they are and meet the titles block by block; no task holds
-    more than a block of titles and a few users' predictions.
+    Users are dealt evenly over the tasks and meet the titles block by block; no
+    task holds more than a block of titles and a few users' predictions.
     """
     seen = ratings.groupBy("user_name").agg(F.collect_set("anime_id").alias("seen"))
     users = tastes.users.join(seen, "user_name").checkpoint()
+    users = users.repartition(max(-(-users.count() // USERS_IN_TASK), 1))
     blocks = -(-tastes.titles.count() // TITLES_AT_ONCE)
     found = None
     for block in range(max(blocks, 1)):
@@ -105,20 +108,34 @@ def _matrix(factors: pa.Array) -> np.ndarray:
     return np.array([f or [0.0] * RANK for f in factors.to_pylist()], np.float64).reshape(-1, RANK)
 
 
+def _highest(scores: np.ndarray, n: int) -> np.ndarray:
+    """Where the ``n`` highest finite scores are, the highest first and equal ones in order."""
+    least = -np.inf
+    if len(scores) > n:
+        # n parts have their highest score at or above this one, so lower scores can't be among the n highest
+        parts = np.maximum.reduceat(scores, np.arange(0, len(scores), max(len(scores) // (16 * n), 1)))
+        least = np.partition(parts, -n)[-n]
+    at = np.flatnonzero((scores >= least) & (scores > -np.inf))
+    return at[np.argsort(-scores[at], kind="stable")][:n]
+
+
 def _best(titles: pa.Table, mean: float, n: int):
     ids, bias, factors = titles.column("anime_id").to_numpy(), titles.column("bias").to_numpy(), _matrix(titles.column("factors"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # kept for all of a task's users: taking memory anew takes longer than the sums
+        space, products = np.empty((2, USERS_AT_ONCE, len(ids)))
         for whole in batches:
             for start in range(0, len(whole) if len(ids) else 0, USERS_AT_ONCE):
                 batch = whole.slice(start, USERS_AT_ONCE)
-                scores = mean + batch.column("bias").to_numpy()[:, None] + bias + _matrix(batch.column("factors")) @ factors.T
+                scores = np.add(mean + batch.column("bias").to_numpy()[:, None], bias, out=space[:len(batch)])
+                scores += np.matmul(_matrix(batch.column("factors")), factors.T, out=products[:len(batch)])
                 chosen = []
                 for own, seen in zip(scores, batch.column("seen"), strict=True):
-                    own[np.isin(ids, seen.values.to_numpy())] = -np.inf
-                    least = np.partition(own, -n)[-n] if len(own) > n else -np.inf
-                    at = np.flatnonzero((own >= least) & (own > -np.inf))
-                    chosen.append(at[np.argsort(-own[at], kind="stable")][:n])
+                    seen = seen.values.to_numpy()
+                    at = np.minimum(np.searchsorted(ids, seen), len(ids) - 1)  # the titles are sorted
+                    own[at[ids[at] == seen]] = -np.inf
+                    chosen.append(_highest(own, n))
                 user, title = np.repeat(np.arange(len(batch)), list(map(len, chosen))), np.concatenate(chosen)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("user_name").take(pa.array(user)), pa.array(ids[title], pa.int64()), pa.array(scores[user, title])],

@@ -186,14 +186,19 @@ def watched_next(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Data
     return finished_next(latest.withColumn("day", iso_date(F.col("day"))).where("day is not null").checkpoint(), n)
 
 
-def taste_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def _numbered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings from the export table with ``line_no``, the line that each score comes from."""
+    lines = completed(usable_events(read_table(spark, data_dir, "watch_list_export"), "line_no"))
+    return lines.groupBy(*KEYS).agg(F.max_by("score", "line_no").alias("score"), F.max("line_no").alias("line_no"))
+
+
+def taste_errors(spark: SparkSession, data_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """The error of learned tastes, and of the mean score, on every tenth export line's rating.
 
     A rating is hidden if its score comes from a line whose number divides by ten.
+    ``ratings`` saves reading the export again, if its ratings with ``line_no`` are at hand.
     """
-    lines = completed(usable_events(read_table(spark, data_dir, "watch_list_export"), "line_no"))
-    ratings = lines.groupBy(*KEYS).agg(F.max_by("score", "line_no").alias("score"), F.max("line_no").alias("line_no"))
-    return prediction_errors(ratings, F.col("line_no") % 10 == 0)
+    return prediction_errors(_numbered_ratings(spark, data_dir) if ratings is None else ratings, F.col("line_no") % 10 == 0)
 
 
 def suggest_for_every_user(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
@@ -201,10 +206,11 @@ def suggest_for_every_user(spark: SparkSession, data_dir: str, n: int = DEFAULT_
 
     Logs the error on hidden ratings beside that of always predicting the mean.
     """
-    errors = taste_errors(spark, data_dir).first()
+    ratings = _numbered_ratings(spark, data_dir).checkpoint()
+    errors = taste_errors(spark, data_dir, ratings).first()
     logging.getLogger(__name__).warning(
         "%d hidden ratings: error %.4f, of the mean %.4f", errors.hidden, errors.model_error or 0.0, errors.mean_error or 0.0)
-    ratings = export_ratings(spark, data_dir).checkpoint()
+    ratings = ratings.drop("line_no")
     return suggest_unseen(ratings, learn_tastes(ratings), n)
 
 

@@ -1,4 +1,6 @@
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelrank.operators import taste
@@ -35,6 +37,23 @@ def test_suggestions_are_the_highest_predictions_of_unseen_titles(spark, monkeyp
     assert len([r for r in found if r.user_name == "all"]) == len(ids - set(range(95)))
 
 
+def test_many_users_are_dealt_over_many_tasks(spark, monkeypatch):
+    def task_of_each_user(*_):
+        def run(batches):
+            for batch in batches:
+                n = len(batch)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([str(TaskContext.get().partitionId())] * n), pa.array(range(n), pa.int64()), pa.array([0.0] * n)],
+                    ["user_name", "anime_id", "predicted"])
+        return run
+
+    ratings = spark.range(200).selectExpr("concat('u', id) user_name", "id % 20 anime_id", "int(id % 11) score").checkpoint()
+    tastes = taste.learn_tastes(ratings)
+    monkeypatch.setattr(taste, "USERS_IN_TASK", 10)
+    monkeypatch.setattr(taste, "_best", task_of_each_user)
+    assert taste.suggest_unseen(ratings, tastes, 3).select("user_name").distinct().count() >= 15
+
+
 def test_predictions_beat_the_mean_on_hidden_ratings(spark, data_root):
     errors = batch.taste_errors(spark, f"{data_root}/sf0.01").first()
     assert errors.hidden > 1000 and errors.model_error <= 1.05 * errors.mean_error
